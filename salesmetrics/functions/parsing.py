@@ -96,11 +96,13 @@ def _quantity_field(raw: Column, ok: Column) -> Column:
     return F.when(ok & _variant_type(v).isin(*_INTEGER_TYPES), F.try_variant_get(v, "$", "int"))
 
 
-def with_parsed_events(df, text_col: str = "value_text", keep_object_flag: bool = False):
+def with_parsed_events(df, text_col: str = "value_text", keep_object_flag: bool = False,
+                       price_limit: bool = True):
     """Add the six event fields, ``price_exact`` and ``revenue`` parsed from a text column.
 
     ``price`` is rounded to 6 decimals and null when NaN, infinite or 10^12 or more in
-    size; ``price_exact`` is the same value as ``DECIMAL(18,6)`` for exact sums;
+    size (with ``price_limit=False`` only NaN and infinities are nulled, for lossless
+    round trips); ``price_exact`` is the same value as ``DECIMAL(18,6)`` for exact sums;
     ``revenue`` is the exact product of price and quantity, as a double. The JSON parse
     runs once per row: the raw struct is built in one projection and read by the next.
     """
@@ -110,13 +112,20 @@ def with_parsed_events(df, text_col: str = "value_text", keep_object_flag: bool
     df = df.withColumn("is_object", is_json_object(F.col(text_col), raw))
     ok = F.col("is_object")
     cols = {name: _text_field(raw, name, ok) for name in TEXT_FIELDS}
-    cols["price_exact"] = price_to_decimal(_price_field(raw, ok))
+    cols["_price_raw"] = _price_field(raw, ok)
     cols["quantity"] = _quantity_field(raw, ok)
     df = df.withColumns(cols).drop(raw_col)
+    df = df.withColumn("price_exact", price_to_decimal(F.col("_price_raw")))
+    if price_limit:
+        price = F.col("price_exact").cast("double")
+    else:
+        p = F.col("_price_raw")
+        price = F.when(~F.isnan(p) & (F.abs(p) != F.lit(float("inf"))), F.round(p, 6))
     df = df.withColumns({
-        "price": F.col("price_exact").cast("double"),
+        "price": price,
         "revenue": line_revenue(F.col("price_exact"), F.col("quantity")).cast("double"),
     })
+    df = df.drop("_price_raw")
     if not keep_object_flag:
         df = df.drop("is_object")
     return df

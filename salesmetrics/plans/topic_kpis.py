@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmetrics import DEFAULT_TOPIC
+from salesmetrics.functions.eventtime import event_day
 from salesmetrics.functions.text import count_text, money_text
 from salesmetrics.operators import reports
 from salesmetrics.operators.kpis import kpis_by
@@ -58,15 +59,6 @@ def country_product_kpis(spark: SparkSession, tables_dir: str, topic: str = DEFA
     return kpis_by(parsed_topic(spark, tables_dir, topic), ["country", "product_id"])
 
 
-# Event time counts only when it is exactly yyyy-MM-dd'T'HH:mm:ss and a real time.
-_EVENT_TIME_SHAPE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}$"
-
-
-def event_day(event_time) -> "F.Column":
-    ts = F.try_to_timestamp(event_time, F.lit("yyyy-MM-dd'T'HH:mm:ss"))
-    return F.when(event_time.rlike(_EVENT_TIME_SHAPE), F.to_date(ts))
-
-
 def daily_revenue_trend(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Revenue, orders and AOV per event day (UTC); bad or missing event times form a null day."""
     events = parsed_topic(spark, tables_dir, topic).withColumn("day", event_day(F.col("event_time")))
