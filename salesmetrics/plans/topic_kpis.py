@@ -166,3 +166,152 @@ def headline_display_text(spark: SparkSession, tables_dir: str, topic: str = DEF
         money_text(F.col("avg_order_value")).alias("aov_text"),
         "top_market",
     )
+
+
+# --- reference SQL (DuckDB, tables registered as views under their names) -----------
+# Used by the tests as an independent statement of what each job returns.
+
+PARSED_MESSAGES_SQL = r"""
+parsed_messages AS (
+  SELECT topic, kafka_partition, kafka_offset, kafka_timestamp, value,
+         CASE WHEN json_type(obj, '$.order_id') = 'VARCHAR' THEN json_extract_string(obj, '$.order_id') END AS order_id,
+         CASE WHEN json_type(obj, '$.product_id') = 'VARCHAR' THEN json_extract_string(obj, '$.product_id') END AS product_id,
+         CASE WHEN json_type(obj, '$.country') = 'VARCHAR' THEN json_extract_string(obj, '$.country') END AS country,
+         CASE WHEN json_type(obj, '$.event_time') = 'VARCHAR' THEN json_extract_string(obj, '$.event_time') END AS event_time,
+         CASE WHEN json_type(obj, '$.price') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+              THEN CAST(json_extract(obj, '$.price') AS DOUBLE) END AS price_raw,
+         CASE WHEN json_type(obj, '$.quantity') IN ('BIGINT', 'UBIGINT')
+               AND CAST(json_extract(obj, '$.quantity') AS HUGEINT) BETWEEN -2147483648 AND 2147483647
+              THEN CAST(json_extract(obj, '$.quantity') AS INTEGER) END AS quantity,
+         obj IS NOT NULL AS is_object
+  FROM (
+    SELECT *, CASE WHEN fixed IS NOT NULL AND json_valid(fixed) AND json_type(CAST(fixed AS JSON)) = 'OBJECT'
+                   THEN CAST(fixed AS JSON) END AS obj
+    FROM (
+      SELECT *, regexp_replace(try(decode(value)), ':\s*(NaN|-?Infinity)(\s*[,}])', ':null\2', 'g') AS fixed
+      FROM sale_messages
+    )
+  )
+),
+sale_lines AS (
+  SELECT *,
+         CASE WHEN price_raw IS NOT NULL AND NOT isnan(price_raw) AND abs(price_raw) < 1e12
+              THEN CAST(price_raw AS DECIMAL(18,6)) END AS price_exact
+  FROM parsed_messages
+),
+sales AS (
+  SELECT *, price_exact * quantity AS revenue_exact FROM sale_lines
+)
+"""
+
+
+def _kpi_select(key: str, source: str) -> str:
+    return f"""
+SELECT {key},
+       CAST(round(r, 2) AS DOUBLE) AS total_revenue,
+       n AS total_orders,
+       CAST(sign(r) * ((2 * CAST(abs(r) * 1000000 AS HUGEINT) + 10000 * n) // nullif(20000 * n, 0)) AS DOUBLE) / 100
+         AS avg_order_value
+FROM (SELECT {key}, sum(revenue_exact) AS r, count(order_id) AS n FROM {source} GROUP BY ALL)
+"""
+
+
+COUNTRY_KPIS_SQL = ("WITH " + PARSED_MESSAGES_SQL + ", topic_sales AS (SELECT * FROM sales WHERE topic = 'storefront.sales')"
+                    + _kpi_select("country", "topic_sales"))
+PRODUCT_KPIS_SQL = ("WITH " + PARSED_MESSAGES_SQL + ", topic_sales AS (SELECT * FROM sales WHERE topic = 'storefront.sales')"
+                    + _kpi_select("product_id", "topic_sales"))
+COUNTRY_PRODUCT_KPIS_SQL = ("WITH " + PARSED_MESSAGES_SQL
+                            + ", topic_sales AS (SELECT * FROM sales WHERE topic = 'storefront.sales')"
+                            + _kpi_select("country, product_id", "topic_sales"))
+DAILY_REVENUE_TREND_SQL = ("WITH " + PARSED_MESSAGES_SQL + r""", topic_sales AS (
+  SELECT *, CASE WHEN regexp_full_match(event_time, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}')
+                  AND try_strptime(event_time, '%Y-%m-%dT%H:%M:%S') IS NOT NULL
+                 THEN CAST(substr(event_time, 1, 10) AS DATE) END AS day
+  FROM sales WHERE topic = 'storefront.sales')""" + _kpi_select("day", "topic_sales"))
+KPIS_AS_OF_TIME_SQL = ("WITH " + PARSED_MESSAGES_SQL + """, topic_sales AS (
+  SELECT * FROM sales WHERE topic = 'storefront.sales'
+    AND kafka_timestamp <= TIMESTAMPTZ '2026-04-15 00:00:00+00')""" + _kpi_select("country", "topic_sales"))
+KPIS_SINCE_TIME_SQL = ("WITH " + PARSED_MESSAGES_SQL + """, topic_sales AS (
+  SELECT * FROM sales WHERE topic = 'storefront.sales'
+    AND kafka_timestamp > TIMESTAMPTZ '2026-04-15 00:00:00+00')""" + _kpi_select("country", "topic_sales"))
+
+PARSE_SALE_EVENTS_SQL = "WITH " + PARSED_MESSAGES_SQL + """
+SELECT topic, kafka_partition, kafka_offset, order_id, product_id, country,
+       CAST(price_exact AS DOUBLE) AS price, quantity, event_time, CAST(revenue_exact AS DOUBLE) AS revenue
+FROM sales WHERE topic = 'storefront.sales'
+"""
+
+LINE_REVENUE_SQL = """
+SELECT order_id, product_id, country, price, quantity, event_time,
+       CAST(CASE WHEN price IS NOT NULL AND NOT isnan(price) AND abs(price) < 1e12
+                 THEN CAST(price AS DECIMAL(18,6)) END * quantity AS DOUBLE) AS revenue
+FROM sale_events
+"""
+
+_COUNTRY_KPIS_CTE = "WITH " + PARSED_MESSAGES_SQL + (
+    ", topic_sales AS (SELECT * FROM sales WHERE topic = 'storefront.sales'), country_kpis AS ("
+    + _kpi_select("country", "topic_sales") + ")")
+
+_REVENUE_ORDER = "total_revenue DESC NULLS LAST, country ASC NULLS LAST"
+
+HEADLINE_KPIS_SQL = _COUNTRY_KPIS_CTE + f"""
+SELECT CAST(coalesce(sum(CAST(total_revenue AS DECIMAL(38,9))), 0) AS DOUBLE) AS total_revenue,
+       CAST(coalesce(sum(total_orders), 0) AS BIGINT) AS total_orders,
+       CASE WHEN coalesce(sum(total_orders), 0) > 0
+            THEN CAST(coalesce(sum(CAST(total_revenue AS DECIMAL(38,9))), 0) AS DOUBLE) / sum(total_orders)
+            ELSE 0 END AS avg_order_value,
+       (SELECT country FROM country_kpis ORDER BY {_REVENUE_ORDER} LIMIT 1) AS top_market
+FROM country_kpis
+HAVING count(*) > 0
+"""
+
+TOP_MARKET_SQL = _COUNTRY_KPIS_CTE + f"""
+SELECT country, total_revenue FROM country_kpis ORDER BY {_REVENUE_ORDER} LIMIT 1
+"""
+
+REVENUE_RANKING_SQL = _COUNTRY_KPIS_CTE + f"""
+SELECT row_number() OVER (ORDER BY {_REVENUE_ORDER}) AS rank, country,
+       row_number() OVER (ORDER BY {_REVENUE_ORDER}) = 1 AS is_top,
+       total_revenue, total_orders, avg_order_value,
+       '$' || format('{{:,.0f}}', total_revenue) AS revenue_label
+FROM country_kpis
+"""
+
+AOV_RANKING_SQL = _COUNTRY_KPIS_CTE + """
+SELECT row_number() OVER (ORDER BY avg_order_value ASC NULLS LAST, country ASC NULLS LAST) AS rank,
+       country, avg_order_value, total_orders
+FROM country_kpis
+"""
+
+MARKET_SHARE_SQL = _COUNTRY_KPIS_CTE + """
+SELECT country, total_orders,
+       100.0 * total_orders / nullif(sum(total_orders) OVER (), 0) AS order_share_pct
+FROM country_kpis
+"""
+
+KPI_DISPLAY_TABLE_SQL = _COUNTRY_KPIS_CTE + f"""
+SELECT row_number() OVER (ORDER BY {_REVENUE_ORDER}) AS rank, country,
+       '$' || format('{{:,.2f}}', total_revenue) AS total_revenue,
+       format('{{:,}}', total_orders) AS total_orders,
+       '$' || format('{{:,.2f}}', avg_order_value) AS avg_order_value
+FROM country_kpis
+"""
+
+COUNTRY_REPORT_SERIES_SQL = _COUNTRY_KPIS_CTE + f""", ranked AS (
+  SELECT *, row_number() OVER (ORDER BY {_REVENUE_ORDER}) AS rev_rank,
+            row_number() OVER (ORDER BY avg_order_value ASC NULLS LAST, country ASC NULLS LAST) AS aov_rank
+  FROM country_kpis)
+SELECT 'revenue' AS series, rev_rank AS position, country, total_revenue AS value,
+       '$' || format('{{:,.0f}}', total_revenue) AS label FROM ranked
+UNION ALL
+SELECT 'orders', rev_rank, country, CAST(total_orders AS DOUBLE), format('{{:,}}', total_orders) FROM ranked
+UNION ALL
+SELECT 'aov', aov_rank, country, avg_order_value, '$' || format('{{:,.2f}}', avg_order_value) FROM ranked
+"""
+
+TOP_K_MARKETS_SQL = _COUNTRY_KPIS_CTE + f"""
+SELECT * FROM (
+  SELECT row_number() OVER (ORDER BY {_REVENUE_ORDER}) AS rank, country, total_revenue, total_orders,
+         avg_order_value
+  FROM country_kpis) WHERE rank <= 10
+"""
