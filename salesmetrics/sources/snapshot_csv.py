@@ -20,8 +20,10 @@ from pyspark.sql import functions as F
 SNAPSHOT_COLUMNS = ["country", "total_revenue", "total_orders", "avg_order_value"]
 SUCCESS_MARKER = "_SUCCESS"
 
-# One CSV field: a quoted field (doubled quotes inside) or a run without commas.
-_FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# One CSV field after its leading comma: a quoted field (doubled quotes inside) or a run
+# without commas. Lines get a leading comma so that every field, even an empty first
+# one, is a non-empty match.
+_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
 _BLANK = r"^\s*$"
 
 
@@ -32,7 +34,7 @@ def csv_lines(content: Column) -> Column:
 
 def csv_fields(line: Column) -> Column:
     """The fields of one CSV line, quotes removed and doubled quotes undone."""
-    raw = F.regexp_extract_all(line, F.lit(_FIELD), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
     return F.transform(raw, lambda f: F.when(
         f.startswith('"') & f.endswith('"') & (F.length(f) >= 2),
         F.regexp_replace(F.regexp_extract(f, r'(?s)^"(.*)"$', 1), '""', '"'),
