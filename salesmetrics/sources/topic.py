@@ -75,12 +75,13 @@ def read_topic_stream(spark: SparkSession, *, topic: str = DEFAULT_TOPIC,
 
 
 def archive_topic(messages: DataFrame, path: str, files: int) -> None:
-    """Write messages as a topic archive: ``files`` Parquet files, each a run of offsets.
+    """Write messages as a topic archive: ``files`` Parquet files, each a slice of broker time.
 
-    Messages are range-partitioned by (topic, partition, offset), so every file holds a
-    contiguous stretch of each partition, as successive fetches from a topic would.
+    Messages are range-partitioned by broker time, so file ``part-0000k`` holds the k-th
+    time slice of every partition (offsets rise with broker time within a partition),
+    as successive fetches from a live topic would; each file is sorted by position.
     """
-    (messages.repartitionByRange(files, "topic", "kafka_partition", "kafka_offset")
+    (messages.repartitionByRange(files, "kafka_timestamp")
      .sortWithinPartitions("topic", "kafka_partition", "kafka_offset")
      .write.mode("errorifexists").parquet(path))
 
