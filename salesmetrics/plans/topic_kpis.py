@@ -65,6 +65,46 @@ def daily_revenue_trend(spark: SparkSession, tables_dir: str, topic: str = DEFAU
     return kpis_by(events, "day")
 
 
+def top_products_by_country(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC,
+                            k: int = 5) -> DataFrame:
+    """The k highest-revenue products of every country, ranked within the country.
+
+    Ranking runs on the aggregated (country, product) table, partitioned by country, so
+    a task holds at most one country's product rows, never its messages.
+    """
+    from pyspark.sql import Window
+
+    kp = country_product_kpis(spark, tables_dir, topic)
+    order = Window.partitionBy("country").orderBy(*reports.revenue_order("product_id"))
+    ranked = kp.withColumn("rank", F.row_number().over(order).cast("bigint")).filter(F.col("rank") <= k)
+    return ranked.select("country", "rank", "product_id", "total_revenue", "total_orders", "avg_order_value")
+
+
+def returns_by_country(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
+    """Sales and returns (negative quantities) per country: line counts, gross and
+    returned revenue, and the share of priced lines that are returns.
+
+    Only lines with a revenue count; revenue sums are exact and rounded once to cents.
+    """
+    from salesmetrics.functions.money import line_revenue as exact_revenue, round_cents
+
+    events = parsed_topic(spark, tables_dir, topic).filter(F.col("revenue").isNotNull())
+    rev = exact_revenue(F.col("price_exact"), F.col("quantity"))
+    is_return = F.col("quantity") < 0
+    agg = events.groupBy("country").agg(
+        F.sum(F.when(~is_return & (F.col("quantity") > 0), 1).otherwise(0)).cast("bigint").alias("sale_lines"),
+        F.sum(F.when(is_return, 1).otherwise(0)).cast("bigint").alias("return_lines"),
+        F.count(F.lit(1)).alias("_lines"),
+        F.sum(F.when(F.col("quantity") > 0, rev)).alias("_gross"),
+        F.sum(F.when(is_return, -rev)).alias("_returned"),
+    )
+    rate = F.try_divide(F.col("return_lines") * F.lit(100.0), F.col("_lines"))
+    return agg.select("country", "sale_lines", "return_lines",
+                      round_cents(F.col("_gross")).alias("gross_revenue"),
+                      round_cents(F.col("_returned")).alias("returned_revenue"),
+                      rate.cast("double").alias("return_rate_pct"))
+
+
 def approx_distinct_orders_by_country(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC,
                                       relative_error: float = 0.01) -> DataFrame:
     """Exact order count beside a HyperLogLog++ estimate of distinct order ids per country."""
@@ -315,3 +355,24 @@ SELECT * FROM (
          avg_order_value
   FROM country_kpis) WHERE rank <= 10
 """
+
+TOP_PRODUCTS_BY_COUNTRY_SQL = ("WITH " + PARSED_MESSAGES_SQL
+                               + ", topic_sales AS (SELECT * FROM sales WHERE topic = 'storefront.sales'), cp AS ("
+                               + _kpi_select("country, product_id", "topic_sales") + """)
+SELECT country, rank, product_id, total_revenue, total_orders, avg_order_value FROM (
+  SELECT *, row_number() OVER (PARTITION BY country
+                               ORDER BY total_revenue DESC NULLS LAST, product_id ASC NULLS LAST) AS rank
+  FROM cp) WHERE rank <= 5
+""")
+
+RETURNS_BY_COUNTRY_SQL = "WITH " + PARSED_MESSAGES_SQL + """
+SELECT country,
+       CAST(count(*) FILTER (WHERE quantity > 0) AS BIGINT) AS sale_lines,
+       CAST(count(*) FILTER (WHERE quantity < 0) AS BIGINT) AS return_lines,
+       CAST(round(sum(revenue_exact) FILTER (WHERE quantity > 0), 2) AS DOUBLE) AS gross_revenue,
+       CAST(round(sum(-revenue_exact) FILTER (WHERE quantity < 0), 2) AS DOUBLE) AS returned_revenue,
+       100.0 * count(*) FILTER (WHERE quantity < 0) / count(*) AS return_rate_pct
+FROM sales
+WHERE topic = 'storefront.sales' AND revenue_exact IS NOT NULL
+GROUP BY country
+"""
