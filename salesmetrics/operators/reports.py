@@ -9,13 +9,14 @@ one task or onto the driver.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmetrics.functions.text import count_text, money_text, whole_dollar_text
 from salesmetrics.session import checkpoint_root
 
-_ID_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33 bits
+AOV_BUCKETS = ("avg_order_value", False)
 
 
 def revenue_order(key: str = "country") -> list[Column]:
@@ -26,31 +27,70 @@ def aov_order(key: str = "country") -> list[Column]:
     return [F.asc_nulls_last("avg_order_value"), F.asc_nulls_last(key)]
 
 
+# Buckets per doubling of the value: rows within about 1 % of each other share one.
+_BUCKETS_PER_OCTAVE = 64
+_NULL_BUCKET = 1 << 40
+
+
+def order_bucket(value: Column, descending: bool) -> Column:
+    """A bucket number that never decreases along the order of ``value``.
+
+    Log-scale buckets (``floor(64 * log2 |x|)``, mirrored for negatives, 0 for zero),
+    negated for a descending order, nulls last. ``log2`` is monotone, so the bucket is a
+    deterministic, order-preserving function of the value alone.
+    """
+    x = value.cast("double")
+    mag = F.floor(F.log2(F.abs(x)) * F.lit(_BUCKETS_PER_OCTAVE)) + F.lit(1 << 20)
+    b = F.when(x > 0, mag).when(x < 0, -mag).otherwise(F.lit(0))
+    if descending:
+        b = -b
+    return F.when(x.isNull(), F.lit(_NULL_BUCKET)).otherwise(b).cast("bigint")
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the checkpoint folder and continue from there.
+
+    The frame is persisted only while the checkpoint is written (so it is computed
+    once), then unpersisted; later reads come from the reliable checkpoint files.
+    """
+    checkpoint_root(df.sparkSession)
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
+
+
 def rank_rows(df: DataFrame, order: list[Column], rank_col: str = "rank",
-              partitions: int | None = None) -> DataFrame:
+              bucket_by: tuple[str, bool] = ("total_revenue", True),
+              materialize_input: bool = True) -> DataFrame:
     """Add a 1-based ``rank_col`` following the total ``order``, without a single-task sort.
 
-    The table is range-partitioned on the order and sorted within partitions, then
-    frozen with a reliable checkpoint so partition contents cannot change between the
-    two passes that follow. Each row's rank is its position within its partition plus
-    the number of rows in earlier partitions; the per-partition counts are one row per
-    partition, a bounded table that is broadcast.
+    ``bucket_by`` names the numeric first column of ``order`` and whether it sorts
+    descending. Rows are split into order-preserving buckets of that value
+    (:func:`order_bucket`); a row's rank is its position within its bucket plus the
+    rows of all earlier buckets. The per-bucket counts form a table bounded by the
+    number of possible buckets (a few hundred thousand), so it is broadcast. Because
+    buckets depend only on the row's own value, a recomputation after a lost executor
+    gives the same ranks; ties on the first key share a bucket.
+
+    The input is read by two branches (counts and positions); with
+    ``materialize_input`` it is first checkpointed so an expensive input (an
+    aggregation over all messages) is computed once. Pass False when the input is
+    already persisted or cheap.
     """
-    spark = df.sparkSession
-    checkpoint_root(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    frozen = (df.repartitionByRange(n, *order)
-              .sortWithinPartitions(*order)
-              .withColumn("_row_id", F.monotonically_increasing_id())
-              .checkpoint(eager=True))
-    part = F.shiftright(F.col("_row_id"), _ID_BITS)
-    counts = frozen.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_rows"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
-    ranked = frozen.join(F.broadcast(offsets), part == F.col("_part"), "inner")
-    pos = F.col("_row_id") - F.shiftleft(F.col("_part"), _ID_BITS)
-    return ranked.withColumn(rank_col, (F.col("_offset") + pos + F.lit(1)).cast("bigint")) \
-        .drop("_row_id", "_part", "_offset")
+    if materialize_input:
+        df = materialize(df)
+    col, desc = bucket_by
+    bucketed = df.withColumn("_bucket", order_bucket(F.col(col), desc))
+    counts = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_rows"))
+    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_bucket", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
+    within = Window.partitionBy("_bucket").orderBy(*order)
+    ranked = (bucketed.withColumn("_pos", F.row_number().over(within))
+              .join(F.broadcast(offsets), "_bucket", "inner"))
+    return ranked.withColumn(rank_col, (F.col("_offset") + F.col("_pos")).cast("bigint")) \
+        .drop("_bucket", "_pos", "_offset")
 
 
 def headline(kpis: DataFrame, key: str = "country") -> DataFrame:
@@ -91,7 +131,7 @@ def revenue_ranking(kpis: DataFrame, key: str = "country") -> DataFrame:
 
 def aov_ranking(kpis: DataFrame, key: str = "country") -> DataFrame:
     """Every row ranked by its stored AOV, lowest first."""
-    ranked = rank_rows(kpis, aov_order(key))
+    ranked = rank_rows(kpis, aov_order(key), bucket_by=AOV_BUCKETS)
     return ranked.select("rank", key, "avg_order_value", "total_orders")
 
 
@@ -129,7 +169,7 @@ def display_table(kpis: DataFrame, key: str = "country") -> DataFrame:
 def report_series(kpis: DataFrame, key: str = "country") -> DataFrame:
     """Chart series (revenue, orders, aov) by key, with position and label text."""
     by_revenue = rank_rows(kpis, revenue_order(key), "_rev_rank")
-    ranked = rank_rows(by_revenue, aov_order(key), "_aov_rank")
+    ranked = rank_rows(by_revenue, aov_order(key), "_aov_rank", bucket_by=AOV_BUCKETS, materialize_input=False)
     series = F.array(
         F.struct(F.lit("revenue").alias("series"), F.col("_rev_rank").alias("position"),
                  F.col("total_revenue").cast("double").alias("value"),
@@ -151,5 +191,5 @@ def top_k(kpis: DataFrame, k: int = 10, key: str = "country") -> DataFrame:
     rows per partition move; the k survivors are then numbered.
     """
     top = kpis.orderBy(*revenue_order(key)).limit(k)
-    return rank_rows(top, revenue_order(key), partitions=1).select(
+    return rank_rows(top, revenue_order(key)).select(
         "rank", key, "total_revenue", "total_orders", "avg_order_value")

@@ -99,10 +99,16 @@ def test_report_series(demo):
 def test_rank_rows_many_partitions(spark):
     # Ranks must be a permutation of 1..n in the requested order, whatever the partitioning.
     from pyspark.sql import functions as F
+    value = ((F.col("id") * 7919) % 1000 - 500).cast("double") * F.lit(1.37)
     df = spark.range(5000).select(F.col("id").cast("string").alias("country"),
-                                  ((F.col("id") * 7919) % 1000).cast("double").alias("total_revenue"))
-    ranked = reports.rank_rows(df, reports.revenue_order(), partitions=13).collect()
+                                  F.when(F.col("id") % 97 == 0, None).otherwise(value).alias("total_revenue"))
+    ranked = reports.rank_rows(df.repartition(13), reports.revenue_order()).collect()
     got = sorted(ranked, key=lambda r: r["rank"])
     assert [r["rank"] for r in got] == list(range(1, 5001))
-    keys = [(-r.total_revenue, r.country) for r in got]
+    keys = [(r.total_revenue is None, -(r.total_revenue or 0), r.country) for r in got]
+    assert keys == sorted(keys)
+    aov = df.withColumnRenamed("total_revenue", "avg_order_value")
+    got = sorted(reports.rank_rows(aov, reports.aov_order(), bucket_by=reports.AOV_BUCKETS).collect(),
+                 key=lambda r: r["rank"])
+    keys = [(r.avg_order_value is None, r.avg_order_value or 0, r.country) for r in got]
     assert keys == sorted(keys)
