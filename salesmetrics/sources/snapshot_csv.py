@@ -17,6 +17,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmetrics.sources import files
+
 SNAPSHOT_COLUMNS = ["country", "total_revenue", "total_orders", "avg_order_value"]
 SUCCESS_MARKER = "_SUCCESS"
 
@@ -107,22 +109,15 @@ def version_dir(root: str, batch_id: int) -> str:
     return os.path.join(root, f"v={batch_id:06d}")
 
 
-def _local(path: str) -> str:
-    return path.removeprefix("file:")
-
-
-def is_committed(root: str, batch_id: int) -> bool:
-    return os.path.exists(os.path.join(_local(version_dir(root, batch_id)), SUCCESS_MARKER))
+def is_committed(spark: SparkSession, root: str, batch_id: int) -> bool:
+    return files.exists(spark, os.path.join(version_dir(root, batch_id), SUCCESS_MARKER))
 
 
-def committed_versions(root: str) -> list[int]:
+def committed_versions(spark: SparkSession, root: str) -> list[int]:
     """Batch ids of the committed versions below ``root``, ascending."""
-    local = _local(root)
-    if not os.path.isdir(local):
-        return []
     out = []
-    for name in os.listdir(local):
-        if name.startswith("v=") and os.path.exists(os.path.join(local, name, SUCCESS_MARKER)):
+    for name in files.list_names(spark, root):
+        if name.startswith("v=") and is_committed(spark, root, int(name[2:])):
             out.append(int(name[2:]))
     return sorted(out)
 
@@ -134,7 +129,7 @@ def write_snapshot(kpis: DataFrame, root: str, batch_id: int) -> bool:
     field and the empty string quoted. A version that is already committed is left as
     it is (a replayed batch); returns whether a new version was written.
     """
-    if is_committed(root, batch_id):
+    if is_committed(kpis.sparkSession, root, batch_id):
         return False
     out = kpis.select(
         F.col("country"),
@@ -153,7 +148,7 @@ def write_snapshot(kpis: DataFrame, root: str, batch_id: int) -> bool:
 
 def read_snapshot_version(spark: SparkSession, root: str, batch_id: int) -> DataFrame:
     """Read one committed version back, columns matched by name and typed."""
-    if not is_committed(root, batch_id):
+    if not is_committed(spark, root, batch_id):
         raise FileNotFoundError(f"snapshot version {batch_id} under {root} is not committed")
     df = (spark.read.option("header", "true")
           .option("multiLine", "true")
@@ -171,5 +166,5 @@ def read_snapshot_version(spark: SparkSession, root: str, batch_id: int) -> Data
 
 
 def read_latest_snapshot(spark: SparkSession, root: str) -> DataFrame | None:
-    versions = committed_versions(root)
+    versions = committed_versions(spark, root)
     return read_snapshot_version(spark, root, versions[-1]) if versions else None
