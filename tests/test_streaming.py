@@ -53,3 +53,15 @@ def test_landing_stream_reads_bom_and_blank_lines_as_values(spark, tmp_path):
     got = {r.country: (r.total_revenue, r.total_orders) for r in
            jobs.landing_kpi_snapshots(spark, run, str(landing), console=False).collect()}
     assert got == {"UK": (2.0, 1), None: (None, 0)}
+
+
+def test_console_preview(spark, tmp_path, capsys):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    write_file(landing, "a.jsonl", EDGE_LINES, time.time() - 100)
+    run = jobs.StreamRun(str(tmp_path / "run"))
+    jobs.landing_kpi_snapshots(spark, run, str(landing), console=True)
+    out = capsys.readouterr().out
+    assert "Batch 0: KPI snapshot written" in out
+    assert "|country  |total_revenue|total_orders|avg_order_value|" in out
+    assert "|Australia|45.0         |1           |45.0           |" in out
