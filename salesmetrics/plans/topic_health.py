@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from salesmetrics import DEFAULT_TOPIC
 from salesmetrics.operators import landing, offsets, quality
+from salesmetrics.plans.topic_kpis import PARSED_MESSAGES_SQL
 from salesmetrics.session import new_work_dir
 from salesmetrics.sources.tables import read_table
 from salesmetrics.sources.topic import parse_messages, read_messages
@@ -76,3 +77,86 @@ def kpis_since_checkpoint(spark: SparkSession, tables_dir: str, query_name: str
 def landing_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per landing file: lines, blank and unparseable lines, and the earlier file it repeats."""
     return landing.landing_file_report(read_table(spark, tables_dir, "landing_lines"))
+
+
+# --- reference SQL (DuckDB, tables registered as views under their names) -----------
+
+OFFSET_GAP_REPORT_SQL = """
+SELECT topic, kafka_partition, count(*) AS messages, min(kafka_offset) AS first_offset,
+       max(kafka_offset) AS last_offset, max(kafka_offset) - min(kafka_offset) + 1 - count(*) AS missing_offsets,
+       min(kafka_timestamp) AS first_time, max(kafka_timestamp) AS last_time
+FROM sale_messages GROUP BY topic, kafka_partition
+"""
+
+_COMMITTED_OFFSETS_SQL = """
+last_batch AS (
+  SELECT query_name, max(batch_id) AS last_committed_batch FROM stream_checkpoints WHERE committed GROUP BY query_name),
+positions AS (SELECT DISTINCT query_name, topic, kafka_partition FROM stream_checkpoints),
+committed_offsets AS (
+  SELECT p.query_name, p.topic, p.kafka_partition, l.last_committed_batch, c.end_offset AS committed_offset
+  FROM positions p
+  LEFT JOIN last_batch l ON l.query_name = p.query_name
+  LEFT JOIN stream_checkpoints c ON c.query_name = p.query_name AND c.topic = p.topic
+       AND c.kafka_partition = p.kafka_partition AND c.batch_id = l.last_committed_batch)
+"""
+
+CHECKPOINT_LAG_SQL = "WITH " + _COMMITTED_OFFSETS_SQL + """
+SELECT o.query_name, o.topic, o.kafka_partition, o.last_committed_batch, o.committed_offset,
+       (SELECT max(kafka_offset) + 1 FROM sale_messages m
+         WHERE m.topic = o.topic AND m.kafka_partition = o.kafka_partition) AS end_of_topic,
+       (SELECT count(*) FROM sale_messages m
+         WHERE m.topic = o.topic AND m.kafka_partition = o.kafka_partition
+           AND (o.committed_offset IS NULL OR m.kafka_offset >= o.committed_offset)) AS pending_messages
+FROM committed_offsets o
+"""
+
+DUPLICATE_ORDER_IDS_SQL = "WITH " + PARSED_MESSAGES_SQL + """
+SELECT order_id, count(*) AS messages, count(DISTINCT value) AS distinct_payloads
+FROM sales WHERE topic = 'storefront.sales' AND order_id IS NOT NULL
+GROUP BY order_id HAVING count(*) >= 2
+"""
+
+EVENT_QUALITY_REPORT_SQL = "WITH " + PARSED_MESSAGES_SQL + """,
+flags AS (
+  SELECT topic,
+         value IS NULL AS null_value,
+         value IS NOT NULL AND NOT is_object AS unparseable,
+         is_object AND order_id IS NULL AS null_order_id,
+         is_object AND product_id IS NULL AS null_product_id,
+         is_object AND country IS NULL AS null_country,
+         is_object AND price_exact IS NULL AS null_price,
+         is_object AND quantity IS NULL AS null_quantity,
+         is_object AND event_time IS NULL AS null_event_time,
+         is_object AND coalesce(quantity < 0, false) AS negative_quantity
+  FROM sales),
+sums AS (
+  SELECT topic,
+         count(*) FILTER (WHERE null_value) AS null_value,
+         count(*) FILTER (WHERE unparseable) AS unparseable,
+         count(*) FILTER (WHERE null_order_id) AS null_order_id,
+         count(*) FILTER (WHERE null_product_id) AS null_product_id,
+         count(*) FILTER (WHERE null_country) AS null_country,
+         count(*) FILTER (WHERE null_price) AS null_price,
+         count(*) FILTER (WHERE null_quantity) AS null_quantity,
+         count(*) FILTER (WHERE null_event_time) AS null_event_time,
+         count(*) FILTER (WHERE negative_quantity) AS negative_quantity,
+         count(*) FILTER (WHERE NOT (null_value OR unparseable OR null_order_id OR null_product_id OR null_country
+                                     OR null_price OR null_quantity OR null_event_time OR negative_quantity)) AS clean
+  FROM flags GROUP BY topic)
+SELECT topic, category, CAST(messages AS BIGINT) AS messages
+FROM sums UNPIVOT (messages FOR category IN (null_value, unparseable, null_order_id, null_product_id, null_country,
+                                             null_price, null_quantity, null_event_time, negative_quantity, clean))
+"""
+
+KPIS_SINCE_CHECKPOINT_SQL = "WITH " + PARSED_MESSAGES_SQL + ", " + _COMMITTED_OFFSETS_SQL + """,
+chosen AS (SELECT * FROM committed_offsets WHERE query_name = (SELECT min(query_name) FROM stream_checkpoints)),
+pending AS (
+  SELECT s.* FROM sales s JOIN chosen c ON s.topic = c.topic AND s.kafka_partition = c.kafka_partition
+  WHERE c.committed_offset IS NULL OR s.kafka_offset >= c.committed_offset)
+SELECT country,
+       CAST(round(r, 2) AS DOUBLE) AS total_revenue,
+       n AS total_orders,
+       CAST(sign(r) * ((2 * CAST(abs(r) * 1000000 AS HUGEINT) + 10000 * n) // nullif(20000 * n, 0)) AS DOUBLE) / 100
+         AS avg_order_value
+FROM (SELECT country, sum(revenue_exact) AS r, count(order_id) AS n FROM pending GROUP BY country)
+"""
