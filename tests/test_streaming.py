@@ -65,3 +65,32 @@ def test_console_preview(spark, tmp_path, capsys):
     assert "Batch 0: KPI snapshot written" in out
     assert "|country  |total_revenue|total_orders|avg_order_value|" in out
     assert "|Australia|45.0         |1           |45.0           |" in out
+
+
+def test_long_running_stream_refreshes(spark, tmp_path):
+    from pyspark.sql import functions as F
+    from salesmetrics.operators.generate import generate_sales
+    from salesmetrics.operators.kpis import kpis_by
+    from salesmetrics.sources.topic import parse_messages
+    from salesmetrics.streaming.publish import encode_events
+
+    # A topic archive built from generated sales, made up for the test.
+    sales = generate_sales(spark.range(3000))
+    msgs = encode_events(sales).select(
+        F.lit("storefront.sales").alias("topic"), F.lit(0).alias("kafka_partition"),
+        F.monotonically_increasing_id().alias("kafka_offset"), F.current_timestamp().alias("kafka_timestamp"),
+        F.lit(0).alias("timestamp_type"), F.lit(None).cast("binary").alias("msg_key"),
+        F.encode("value", "UTF-8").alias("value"))
+    archive = str(tmp_path / "archive")
+    msgs.repartition(3).write.parquet(archive)
+    run = jobs.StreamRun(str(tmp_path / "run"))
+    query = jobs.start_topic_kpi_stream(spark, run, archive_path=archive, processing_time="1 second",
+                                        files_per_trigger=1, console=False)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    latest = committed_versions(spark, run.snapshots)[-1]
+    got = {r.country: tuple(r)[1:] for r in read_snapshot_version(spark, run.snapshots, latest).collect()}
+    want = {r.country: tuple(r)[1:] for r in kpis_by(parse_messages(msgs)).collect()}
+    assert got == want
