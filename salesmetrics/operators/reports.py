@@ -93,6 +93,12 @@ def rank_rows(df: DataFrame, order: list[Column], rank_col: str = "rank",
         .drop("_bucket", "_pos", "_offset")
 
 
+def number_limited_rows(limited: DataFrame, order: list[Column], rank_col: str = "rank") -> DataFrame:
+    """Number the rows of a result already cut by ``limit(k)``: at most k rows, so one
+    window over them is bounded by k, whatever the size of the table they came from."""
+    return limited.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
+
+
 def headline(kpis: DataFrame, key: str = "country") -> DataFrame:
     """Total revenue, total orders, overall AOV and top market, as one row.
 
@@ -191,5 +197,5 @@ def top_k(kpis: DataFrame, k: int = 10, key: str = "country") -> DataFrame:
     rows per partition move; the k survivors are then numbered.
     """
     top = kpis.orderBy(*revenue_order(key)).limit(k)
-    return rank_rows(top, revenue_order(key)).select(
+    return number_limited_rows(top, revenue_order(key)).select(
         "rank", key, "total_revenue", "total_orders", "avg_order_value")
