@@ -44,6 +44,17 @@ def from_kafka_frame(df: DataFrame) -> DataFrame:
     )
 
 
+def read_topic_batch(spark: SparkSession, kafka_options: dict[str, str], topic: str = DEFAULT_TOPIC,
+                     starting_offsets: str = "earliest", ending_offsets: str = "latest") -> DataFrame:
+    """The messages of a Kafka topic between two offset specifications, as a batch
+    DataFrame with the stored message columns; every batch job can run on it."""
+    reader = (spark.read.format("kafka").option("subscribe", topic)
+              .option("startingOffsets", starting_offsets).option("endingOffsets", ending_offsets))
+    for k, v in kafka_options.items():
+        reader = reader.option(k, v)
+    return from_kafka_frame(reader.load())
+
+
 def read_topic_stream(spark: SparkSession, *, topic: str = DEFAULT_TOPIC,
                       kafka_options: dict[str, str] | None = None,
                       archive_path: str | None = None,
