@@ -78,10 +78,13 @@ def duplicate_order_ids(events: DataFrame) -> DataFrame:
 
     Two explicit aggregation steps keep a hot id from landing in one task: first by
     (id, payload), which spreads the id's payloads over many tasks, then by id, whose
-    map-side combine sends one partial row per id per task.
+    map-side combine sends one partial row per id per task. Payloads are compared by
+    their SHA-256 digest (32 bytes instead of the whole message in the shuffle; a
+    collision between different payloads is not a practical possibility).
     """
+    digest = F.unhex(F.sha2(F.col("value"), 256))
     by_payload = (events.filter(F.col("order_id").isNotNull())
-                  .groupBy("order_id", "value").agg(F.count(F.lit(1)).alias("_n")))
+                  .groupBy("order_id", digest.alias("_payload")).agg(F.count(F.lit(1)).alias("_n")))
     per_id = by_payload.groupBy("order_id").agg(
         F.sum("_n").cast("bigint").alias("messages"),
         F.count(F.lit(1)).cast("bigint").alias("distinct_payloads"),
