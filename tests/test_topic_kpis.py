@@ -122,3 +122,36 @@ def test_partitioning_changes_nothing(spark):
     msgs = spark.read.parquet(f"{folder}/sale_messages.parquet").filter(F.col("topic") == TOPIC)
     b = as_dict(kpi_ops.kpis_by(parse_messages(msgs.repartition(37, "kafka_offset").sortWithinPartitions(F.rand(3)))))
     assert a == b
+
+
+def test_as_of_after_last_time_equals_all(spark):
+    folder = data_dir("odd")
+    assert as_dict(jobs.kpis_as_of_time(spark, folder, as_of="2030-01-01 00:00:00")) == \
+        as_dict(jobs.country_kpis(spark, folder))
+
+
+def test_as_of_and_since_split_the_orders(spark):
+    folder = data_dir("odd")
+    t = "2026-04-01 12:00:00"
+    before = as_dict(jobs.kpis_as_of_time(spark, folder, as_of=t))
+    after = as_dict(jobs.kpis_since_time(spark, folder, start=t))
+    total = as_dict(jobs.country_kpis(spark, folder))
+    for c, (_, n, _) in total.items():
+        assert before.get(c, (None, 0, None))[1] + after.get(c, (None, 0, None))[1] == n
+    assert jobs.kpis_since_time(spark, folder, start="2030-01-01 00:00:00").count() == 0
+
+
+def test_country_product_orders_sum_to_country(spark):
+    folder = data_dir("odd")
+    per_pair = jobs.country_product_kpis(spark, folder).groupBy("country").agg(F.sum("total_orders").alias("n"))
+    assert {r.country: r.n for r in per_pair.collect()} == \
+        {c: v[1] for c, v in as_dict(jobs.country_kpis(spark, folder)).items()}
+
+
+def test_shares_sum_to_hundred_and_one_leader(spark):
+    folder = data_dir("odd")
+    shares = [r.order_share_pct for r in jobs.market_share(spark, folder).collect()]
+    assert abs(sum(shares) - 100.0) < 1e-9
+    ranking = jobs.revenue_ranking(spark, folder).collect()
+    assert sum(r.is_top for r in ranking) == 1
+    assert sorted(r["rank"] for r in ranking) == list(range(1, len(ranking) + 1))
