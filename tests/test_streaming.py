@@ -94,3 +94,42 @@ def test_long_running_stream_refreshes(spark, tmp_path):
     got = {r.country: tuple(r)[1:] for r in read_snapshot_version(spark, run.snapshots, latest).collect()}
     want = {r.country: tuple(r)[1:] for r in kpis_by(parse_messages(msgs)).collect()}
     assert got == want
+
+
+def test_crash_after_snapshot_replays_batch_once(spark, tmp_path):
+    from salesmetrics.streaming import kpi_stream
+    from salesmetrics.functions.parsing import with_parsed_events
+    from salesmetrics.sources.snapshot_csv import version_dir
+
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    t0 = time.time() - 3600
+    for k in range(3):
+        write_file(landing, f"{k}.jsonl", EDGE_LINES[4 * k: 4 * k + 4], t0 + 10 * k)
+    run = jobs.StreamRun(str(tmp_path / "run"))
+
+    class CrashingPublisher(kpi_stream.SnapshotPublisher):
+        # Fails once, after batch 1's snapshot is committed but before the batch is.
+        crashed = False
+
+        def __call__(self, batch_df, batch_id):
+            super().__call__(batch_df, batch_id)
+            if batch_id == 1 and not CrashingPublisher.crashed:
+                CrashingPublisher.crashed = True
+                raise RuntimeError("simulated failure")
+
+    def run_once(publisher):
+        files = (spark.readStream.format("text").option("wholetext", "true").option("maxFilesPerTrigger", "1")
+                 .option("maxFileAge", "36500d").load(str(landing)))
+        events = with_parsed_events(jobs.file_lines(files, "value").select("value_text"), "value_text")
+        kpi_stream.run_stream(kpi_stream.kpi_stream(events), publisher, run.checkpoint)
+
+    with pytest.raises(Exception):
+        run_once(CrashingPublisher(run.snapshots, console=False))
+    marker = os.path.join(version_dir(run.snapshots, 1), "_SUCCESS")
+    first_write = os.path.getmtime(marker)
+    run_once(kpi_stream.SnapshotPublisher(run.snapshots, console=False))
+    assert os.path.getmtime(marker) == first_write
+    assert committed_versions(spark, run.snapshots) == [0, 1, 2]
+    final = read_snapshot_version(spark, run.snapshots, 2)
+    assert {r.country: (r.total_revenue, r.total_orders, r.avg_order_value) for r in final.collect()} == EDGE_EXPECTED
