@@ -1,4 +1,3 @@
-import math
 
 import pyarrow.parquet as pq
 import pytest
