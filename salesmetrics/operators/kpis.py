@@ -20,7 +20,8 @@ from salesmetrics.functions.money import line_revenue, ratio_cents, round_cents
 KPI_COLUMNS = ["total_revenue", "total_orders", "avg_order_value"]
 
 
-def _exact_revenue(df: DataFrame) -> Column:
+def exact_revenue(df: DataFrame) -> Column:
+    """Exact line revenue of ``df``: from ``price_exact`` and ``quantity`` when present."""
     if "price_exact" in df.columns:
         return line_revenue(F.col("price_exact"), F.col("quantity"))
     return F.col("revenue").try_cast("decimal(29,6)")
@@ -46,5 +47,5 @@ def kpis_by(events: DataFrame, keys: list[str] | str = "country") -> DataFrame:
     or ``revenue``.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    agg = events.groupBy(*keys).agg(*kpi_aggregates(_exact_revenue(events), F.col("order_id")))
+    agg = events.groupBy(*keys).agg(*kpi_aggregates(exact_revenue(events), F.col("order_id")))
     return finish_kpis(agg).select(*keys, *KPI_COLUMNS)

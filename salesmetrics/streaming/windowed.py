@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmetrics.operators.kpis import finish_kpis, kpi_aggregates, _exact_revenue
+from salesmetrics.operators.kpis import exact_revenue, finish_kpis, kpi_aggregates
 from salesmetrics.functions.eventtime import event_timestamp
 
 
@@ -22,7 +22,7 @@ def windowed_revenue(events: DataFrame, window: str = "1 hour", watermark: str =
                   .filter(F.col("event_ts").isNotNull())
     agg = (timed.withWatermark("event_ts", watermark)
            .groupBy(F.window("event_ts", window).alias("w"), F.col(key))
-           .agg(*kpi_aggregates(_exact_revenue(timed), F.col("order_id"))))
+           .agg(*kpi_aggregates(exact_revenue(timed), F.col("order_id"))))
     out = finish_kpis(agg)
     return out.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), key,
                       "total_revenue", "total_orders", "avg_order_value")
