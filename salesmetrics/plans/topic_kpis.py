@@ -9,11 +9,14 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesmetrics import DEFAULT_TOPIC
 from salesmetrics.functions.eventtime import event_day
+from salesmetrics.functions.money import line_revenue as exact_line_revenue
+from salesmetrics.functions.money import round_cents
+from salesmetrics.functions.parsing import with_typed_revenue
 from salesmetrics.functions.text import count_text, money_text
 from salesmetrics.operators import reports
 from salesmetrics.operators.kpis import kpis_by
@@ -38,7 +41,6 @@ def parse_sale_events(spark: SparkSession, tables_dir: str, topic: str = DEFAULT
 
 def line_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Line revenue for every row of the typed sale export; rows pass through unchanged."""
-    from salesmetrics.functions.parsing import with_typed_revenue
     events = read_table(spark, tables_dir, "sale_events",
                         ["order_id", "product_id", "country", "price", "quantity", "event_time"])
     return with_typed_revenue(events).drop("price_exact")
@@ -72,8 +74,6 @@ def top_products_by_country(spark: SparkSession, tables_dir: str, topic: str = D
     Ranking runs on the aggregated (country, product) table, partitioned by country, so
     a task holds at most one country's product rows, never its messages.
     """
-    from pyspark.sql import Window
-
     kp = country_product_kpis(spark, tables_dir, topic)
     order = Window.partitionBy("country").orderBy(*reports.revenue_order("product_id"))
     ranked = kp.withColumn("rank", F.row_number().over(order).cast("bigint")).filter(F.col("rank") <= k)
@@ -86,10 +86,8 @@ def returns_by_country(spark: SparkSession, tables_dir: str, topic: str = DEFAUL
 
     Only lines with a revenue count; revenue sums are exact and rounded once to cents.
     """
-    from salesmetrics.functions.money import line_revenue as exact_revenue, round_cents
-
     events = parsed_topic(spark, tables_dir, topic).filter(F.col("revenue").isNotNull())
-    rev = exact_revenue(F.col("price_exact"), F.col("quantity"))
+    rev = exact_line_revenue(F.col("price_exact"), F.col("quantity"))
     is_return = F.col("quantity") < 0
     agg = events.groupBy("country").agg(
         F.sum(F.when(~is_return & (F.col("quantity") > 0), 1).otherwise(0)).cast("bigint").alias("sale_lines"),
