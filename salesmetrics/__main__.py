@@ -31,6 +31,7 @@ def batch_jobs() -> dict:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse arguments, run the job and print or write its result."""
     jobs = batch_jobs()
     parser = argparse.ArgumentParser(prog="salesmetrics", description="Run a sales KPI batch job.")
     parser.add_argument("job", choices=sorted(jobs))

@@ -20,10 +20,12 @@ AOV_BUCKETS = ("avg_order_value", False)
 
 
 def revenue_order(key: str = "country") -> list[Column]:
+    """Revenue descending with nulls last, then the key ascending with null last."""
     return [F.desc_nulls_last("total_revenue"), F.asc_nulls_last(key)]
 
 
 def aov_order(key: str = "country") -> list[Column]:
+    """Average order value ascending with nulls last, then the key ascending with null last."""
     return [F.asc_nulls_last("avg_order_value"), F.asc_nulls_last(key)]
 
 
@@ -158,6 +160,7 @@ def with_order_share(kpis: DataFrame, partition_by: list[str] | None = None) ->
 
 
 def market_share(kpis: DataFrame, key: str = "country") -> DataFrame:
+    """Key, total orders and order share in percent."""
     return with_order_share(kpis).select(key, "total_orders", "order_share_pct")
 
 

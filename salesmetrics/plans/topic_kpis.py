@@ -29,6 +29,7 @@ _VALUE_ONLY = ["value"]
 
 def parsed_topic(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC,
                  columns: list[str] | None = None) -> DataFrame:
+    """The topic's messages parsed into sale events (only the needed columns are read)."""
     return parse_messages(read_messages(spark, tables_dir, topic, columns or _VALUE_ONLY))
 
 
@@ -164,34 +165,42 @@ def utc_literal(t: datetime | str):
 # --- reports derived from the country KPI table -------------------------------------
 
 def headline_kpis(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
+    """Total revenue, total orders, overall AOV and top market from the country KPIs."""
     return reports.headline(country_kpis(spark, tables_dir, topic))
 
 
 def top_market(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
+    """The country with the highest total revenue, and that revenue."""
     return reports.top_market(country_kpis(spark, tables_dir, topic))
 
 
 def revenue_ranking(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
+    """Every country ranked by revenue, leader flagged, with a whole-dollar label."""
     return reports.revenue_ranking(country_kpis(spark, tables_dir, topic))
 
 
 def aov_ranking(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
+    """Every country ranked by its stored average order value, lowest first."""
     return reports.aov_ranking(country_kpis(spark, tables_dir, topic))
 
 
 def market_share(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
+    """Each country's share of all orders, in percent."""
     return reports.market_share(country_kpis(spark, tables_dir, topic))
 
 
 def kpi_display_table(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
+    """The country KPI table as display text, ranked by revenue."""
     return reports.display_table(country_kpis(spark, tables_dir, topic))
 
 
 def country_report_series(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
+    """The revenue, orders and AOV chart series with positions and labels."""
     return reports.report_series(country_kpis(spark, tables_dir, topic))
 
 
 def top_k_markets(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC, k: int = 10) -> DataFrame:
+    """The k highest-revenue countries with their rank."""
     return reports.top_k(country_kpis(spark, tables_dir, topic), k)
 
 

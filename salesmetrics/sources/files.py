@@ -18,6 +18,7 @@ def _fs_and_path(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists."""
     fs, p = _fs_and_path(spark, path)
     return bool(fs.exists(p))
 
@@ -37,5 +38,6 @@ def remove_tree(spark: SparkSession, path: str) -> None:
 
 
 def set_modification_time(spark: SparkSession, path: str, epoch_ms: int) -> None:
+    """Set a file's modification time, in milliseconds since the epoch."""
     fs, p = _fs_and_path(spark, path)
     fs.setTimes(p, epoch_ms, -1)

@@ -44,10 +44,12 @@ def csv_fields(line: Column) -> Column:
 
 
 def header_fields(content: Column) -> Column:
+    """The fields of a CSV text's first line."""
     return csv_fields(F.element_at(csv_lines(content), 1))
 
 
 def has_required_columns(header: Column) -> Column:
+    """Whether a header has all four KPI columns (exact names, any order)."""
     cond = F.lit(True)
     for name in SNAPSHOT_COLUMNS:
         cond = cond & F.array_contains(header, F.lit(name))
@@ -55,6 +57,7 @@ def has_required_columns(header: Column) -> Column:
 
 
 def has_data_rows(content: Column) -> Column:
+    """Whether any non-blank line follows the header."""
     lines = csv_lines(content)
     rest = F.slice(lines, 2, F.greatest(F.size(lines) - 1, F.lit(1)))
     return F.when(F.size(lines) < 2, F.lit(False)).otherwise(F.exists(rest, lambda l: ~l.rlike(_BLANK)))
@@ -106,10 +109,12 @@ def parse_snapshot_rows(files: DataFrame, keep: list[str]) -> DataFrame:
 # --- versioned snapshot directories ------------------------------------------------
 
 def version_dir(root: str, batch_id: int) -> str:
+    """Directory of snapshot version ``batch_id`` below ``root``."""
     return os.path.join(root, f"v={batch_id:06d}")
 
 
 def is_committed(spark: SparkSession, root: str, batch_id: int) -> bool:
+    """Whether version ``batch_id`` below ``root`` has its success marker."""
     return files.exists(spark, os.path.join(version_dir(root, batch_id), SUCCESS_MARKER))
 
 
@@ -166,5 +171,6 @@ def read_snapshot_version(spark: SparkSession, root: str, batch_id: int) -> Data
 
 
 def read_latest_snapshot(spark: SparkSession, root: str) -> DataFrame | None:
+    """The newest committed version below ``root``, or None."""
     versions = committed_versions(spark, root)
     return read_snapshot_version(spark, root, versions[-1]) if versions else None
