@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmetrics.functions.parsing import with_parsed_events
@@ -27,7 +27,8 @@ def landing_file_report(lines: DataFrame) -> DataFrame:
 
     Files with equal fingerprints form candidate groups; each file is compared with the
     earliest file of its group (by modification time, then path) line by line, so a
-    copy is confirmed exactly without pairing every file with every other.
+    copy is confirmed exactly without pairing every file with every other. Within a
+    group the first file sorts before every other, so only later files get a copy_of.
     """
     parsed = with_parsed_events(lines.withColumn("_text", F.col("line")), "_text", keep_object_flag=True)
     blank = F.col("line").rlike(_BLANK)
@@ -38,8 +39,12 @@ def landing_file_report(lines: DataFrame) -> DataFrame:
         F.sum((~blank & ~F.col("is_object")).cast("bigint")).alias("unparseable_lines"),
     )
     prints = file_fingerprints(lines).join(per_file.select("file_path", "modified_at"), "file_path")
-    group = Window.partitionBy("_lines", "_h1", "_h2").orderBy("modified_at", "file_path")
-    candidates = (prints.withColumn("_first", F.first("file_path").over(group))
+    fingerprint = ["_lines", "_h1", "_h2"]
+    # The earliest file of each fingerprint group, by an aggregate (partial per task), so
+    # a group with very many copies never lands whole in one task.
+    earliest = prints.groupBy(*fingerprint).agg(
+        F.min(F.struct("modified_at", "file_path")).getField("file_path").alias("_first"))
+    candidates = (prints.join(earliest, fingerprint)
                   .filter(F.col("_first") != F.col("file_path"))
                   .select("file_path", "_first", "_lines"))
     # Confirm line by line: every line of the candidate equals the first file's line.

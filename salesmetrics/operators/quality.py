@@ -9,7 +9,7 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -114,9 +114,9 @@ def country_name_variants(events: DataFrame) -> DataFrame:
                  .groupBy(F.col("country").alias("spelling"))
                  .agg(F.count(F.lit(1)).cast("bigint").alias("messages")))
     normed = spellings.withColumn("normal_form", _normal_form_udf(F.col("spelling")))
-    shared = F.count(F.lit(1)).over(Window.partitionBy("normal_form"))
-    return (normed.withColumn("_spellings", shared).filter(F.col("_spellings") >= 2)
-            .select("spelling", "normal_form", "messages"))
+    shared = (normed.groupBy("normal_form").agg(F.count(F.lit(1)).alias("_spellings"))
+              .filter(F.col("_spellings") >= 2))
+    return normed.join(shared, "normal_form").select("spelling", "normal_form", "messages")
 
 
 def offset_gaps(messages: DataFrame) -> DataFrame:
