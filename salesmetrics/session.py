@@ -10,21 +10,25 @@ from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder for checkpoints and job scratch output.
 
-    On a cluster this must be set to a shared file system. When it is unset (a local
-    session, as in tests) a fresh local folder is made and registered, so that
-    ``DataFrame.checkpoint`` and the jobs below have somewhere to write.
+    This is ``spark.checkpoint.dir`` when the cluster names it (it must be a shared
+    file system there), else a checkpoint folder the application set with
+    ``setCheckpointDir``. Only when neither exists (a local session, as in tests) is a
+    fresh local folder made and registered, so ``DataFrame.checkpoint`` and the jobs
+    have somewhere to write.
     """
+    sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = tempfile.mkdtemp(prefix="salesmetrics-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
-    return root
+    if root:
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(root)
+        return root
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="salesmetrics-"))
+    return sc.getCheckpointDir()
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:
