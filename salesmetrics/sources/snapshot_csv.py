@@ -127,12 +127,13 @@ def committed_versions(spark: SparkSession, root: str) -> list[int]:
     return sorted(out)
 
 
-def write_snapshot(kpis: DataFrame, root: str, batch_id: int) -> bool:
+def write_snapshot(kpis: DataFrame, root: str, batch_id: int, files: int | None = None) -> bool:
     """Write ``kpis`` as the snapshot version ``batch_id`` below ``root``.
 
     Money is written as plain decimals (no exponent), text untrimmed, null as an empty
     field and the empty string quoted. A version that is already committed is left as
-    it is (a replayed batch); returns whether a new version was written.
+    it is (a replayed batch); returns whether a new version was written. ``files``
+    caps the number of CSV files of the version (rows are never cut).
     """
     if is_committed(kpis.sparkSession, root, batch_id):
         return False
@@ -142,6 +143,8 @@ def write_snapshot(kpis: DataFrame, root: str, batch_id: int) -> bool:
         F.col("total_orders"),
         F.col("avg_order_value").cast("decimal(38,2)").alias("avg_order_value"),
     )
+    if files:
+        out = out.coalesce(files)
     (out.write.mode("overwrite")
      .option("header", "true")
      .option("ignoreLeadingWhiteSpace", "false")

@@ -36,6 +36,9 @@ def test_landing_stream_restart(spark, tmp_path):
     write_file(landing, "c.jsonl", EDGE_LINES[8:12], t0 + 20)
     final = jobs.landing_kpi_snapshots(spark, run, str(landing), files_per_trigger=1, console=False)
     assert committed_versions(spark, run.snapshots) == [0, 1, 2]
+    from salesmetrics.sources.snapshot_csv import version_dir
+    parts = [f for f in os.listdir(version_dir(run.snapshots, 2)) if f.startswith("part-")]
+    assert len(parts) == 1
     per_batch = [totals(read_snapshot_version(spark, run.snapshots, b).collect()) for b in (0, 1, 2)]
     assert per_batch == [(3, 36.0, 3, "UK"), (5, 61.0, 5, "UK"), (7, 106.01, 9, "Australia")]
     got = {r.country: (r.total_revenue, r.total_orders, r.avg_order_value) for r in final.collect()}
