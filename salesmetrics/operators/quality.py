@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesmetrics.functions.parsing import decode_utf8, with_parsed_events
+from salesmetrics.operators.reports import materialize
 
 FAULT_CATEGORIES = [
     "null_value", "unparseable", "null_order_id", "null_product_id", "null_country",
@@ -99,9 +100,17 @@ def normal_form(s: str | None) -> str | None:
     return unicodedata.normalize("NFKC", s).strip().casefold()
 
 
-@F.pandas_udf(T.StringType())
-def _normal_form_udf(s: pd.Series) -> pd.Series:
-    return s.map(normal_form, na_action="ignore")
+def normal_form_udf():
+    """``normal_form`` as an Arrow-batched pandas UDF.
+
+    The function is built here, so it is shipped to Python workers by value and needs
+    only the standard library and pandas there, not this package.
+    """
+    def normalize(values: pd.Series) -> pd.Series:
+        import unicodedata as ud
+        return values.map(lambda v: ud.normalize("NFKC", v).strip().casefold(), na_action="ignore")
+
+    return F.pandas_udf(normalize, T.StringType())
 
 
 def country_name_variants(events: DataFrame) -> DataFrame:
@@ -113,7 +122,9 @@ def country_name_variants(events: DataFrame) -> DataFrame:
     spellings = (events.filter(F.col("country").isNotNull())
                  .groupBy(F.col("country").alias("spelling"))
                  .agg(F.count(F.lit(1)).cast("bigint").alias("messages")))
-    normed = spellings.withColumn("normal_form", _normal_form_udf(F.col("spelling")))
+    # One row per distinct spelling; written once so the Python step runs once although
+    # two branches (group counts and rows) read it.
+    normed = materialize(spellings.withColumn("normal_form", normal_form_udf()(F.col("spelling"))))
     shared = (normed.groupBy("normal_form").agg(F.count(F.lit(1)).alias("_spellings"))
               .filter(F.col("_spellings") >= 2))
     return normed.join(shared, "normal_form").select("spelling", "normal_form", "messages")
