@@ -69,7 +69,7 @@ def test_aov_rounds_once(spark):
     assert out == {"C": (20101.0, 20001, 1.0)}
 
 
-@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
+@pytest.mark.parametrize("scale", ["odd", "sf0.01", "sf0.1"])
 def test_country_kpis_match_model(spark, scale):
     folder = data_dir(scale)
     t = pq.read_table(f"{folder}/sale_messages.parquet", columns=["topic", "value"]).to_pylist()
