@@ -177,3 +177,56 @@ def read_latest_snapshot(spark: SparkSession, root: str) -> DataFrame | None:
     """The newest committed version below ``root``, or None."""
     versions = committed_versions(spark, root)
     return read_snapshot_version(spark, root, versions[-1]) if versions else None
+
+
+CATALOGUE_SCHEMA = (
+    "file_id bigint, deployment string, source string, batch_id bigint, file_name string, "
+    "committed boolean, modified_at timestamp, size_bytes bigint, content string"
+)
+
+
+def snapshot_catalogue(spark: SparkSession, roots: dict[str, str],
+                       demo_files: dict[str, str] | None = None) -> DataFrame:
+    """A catalogue of snapshot files, one row per CSV file, from snapshot roots on disk.
+
+    ``roots`` maps a deployment to the snapshot root its stream writes; ``demo_files``
+    maps a deployment to a shipped demo CSV. Files are read with Spark's ``binaryFile``
+    source; a version is committed when its directory holds the success marker. File
+    ids hash the deployment and path, so a demo file shared by deployments gets one id
+    per deployment. The result feeds the catalogue operators (source selection,
+    freshness, reports).
+    """
+    frames = []
+    for deployment, root in roots.items():
+        committed = committed_versions(spark, root)
+        if not files.list_names(spark, root):
+            continue
+        raw = (spark.read.format("binaryFile").option("pathGlobFilter", "*.csv")
+               .option("recursiveFileLookup", "true").load(root))
+        batch = F.regexp_extract(F.col("path"), r"/v=(\d+)/[^/]*$", 1)
+        frames.append(raw.select(
+            F.xxhash64(F.lit(deployment), "path").alias("file_id"),
+            F.lit(deployment).alias("deployment"),
+            F.lit("live").alias("source"),
+            F.when(batch != "", batch.cast("bigint")).alias("batch_id"),
+            F.regexp_extract(F.col("path"), r"(v=\d+/[^/]*)$", 1).alias("file_name"),
+            F.when(batch != "", batch.cast("bigint")).isin(committed).alias("committed"),
+            F.col("modificationTime").alias("modified_at"),
+            F.col("length").alias("size_bytes"),
+            F.decode(F.col("content"), "UTF-8").alias("content"),
+        ))
+    for deployment, path in (demo_files or {}).items():
+        raw = spark.read.format("binaryFile").load(path)
+        frames.append(raw.select(
+            F.xxhash64(F.lit(deployment), "path").alias("file_id"), F.lit(deployment).alias("deployment"),
+            F.lit("demo").alias("source"), F.lit(None).cast("bigint").alias("batch_id"),
+            F.regexp_extract(F.col("path"), r"([^/]*)$", 1).alias("file_name"), F.lit(True).alias("committed"),
+            F.col("modificationTime").alias("modified_at"), F.col("length").alias("size_bytes"),
+            F.decode(F.col("content"), "UTF-8").alias("content"),
+        ))
+    if not frames:
+        return spark.createDataFrame([], CATALOGUE_SCHEMA)
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out

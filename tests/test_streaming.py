@@ -136,3 +136,25 @@ def test_crash_after_snapshot_replays_batch_once(spark, tmp_path):
     assert committed_versions(spark, run.snapshots) == [0, 1, 2]
     final = read_snapshot_version(spark, run.snapshots, 2)
     assert {r.country: (r.total_revenue, r.total_orders, r.avg_order_value) for r in final.collect()} == EDGE_EXPECTED
+
+
+def test_reports_from_the_stream_snapshot_root(spark, tmp_path):
+    from salesmetrics.operators import snapshots as ops
+    from salesmetrics.sources.snapshot_csv import snapshot_catalogue
+
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    write_file(landing, "a.jsonl", EDGE_LINES[:6], time.time() - 100)
+    write_file(landing, "b.jsonl", EDGE_LINES[6:], time.time() - 50)
+    run = jobs.StreamRun(str(tmp_path / "run"))
+    jobs.landing_kpi_snapshots(spark, run, str(landing), console=False)
+    # A demo snapshot made up for the test.
+    demo = tmp_path / "demo.csv"
+    demo.write_text("country,total_revenue,total_orders,avg_order_value\r\nUK,1.0,1,1.0\r\n")
+    cat = snapshot_catalogue(spark, {"board": run.snapshots, "empty": str(tmp_path / "none")},
+                             {"board": str(demo), "empty": str(demo)})
+    modes = {r.deployment: (r.data_mode, r.batch_id) for r in ops.select_source(cat).collect()}
+    assert modes == {"board": ("live", 1), "empty": ("demo", None)}
+    rows = sorted(ops.report_refresh(cat).filter("deployment = 'board'").collect(), key=lambda r: r["rank"])
+    assert [r.country for r in rows] == ["Australia", "UK", "Japan", None, "USA", "uk", "Germany"]
+    assert rows[0].revenue_text == "$45.00" and rows[0].data_mode == "live"
