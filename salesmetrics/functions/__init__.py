@@ -1,0 +1 @@
+"""Column expressions: event parsing, exact money, display text and event time."""

@@ -1,0 +1 @@
+"""DataFrame-to-DataFrame operators: KPIs, reports, data quality, offsets, snapshots."""

@@ -1,0 +1 @@
+"""Readers and writers: stored tables, topic messages, snapshot files and job folders."""
