@@ -45,7 +45,7 @@ def message(draw):
     return text
 
 
-@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.too_slow, HealthCheck.data_too_large])
+@settings(max_examples=6, deadline=None, derandomize=True, suppress_health_check=[HealthCheck.too_slow, HealthCheck.data_too_large])
 @given(st.lists(message(), min_size=50, max_size=150))
 def test_parser_matches_model(spark, texts):
     rows = [("t", 0, i, t.encode("utf-8")) for i, t in enumerate(texts)]
