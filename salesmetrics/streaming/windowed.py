@@ -10,16 +10,23 @@ from salesmetrics.functions.eventtime import event_timestamp
 
 
 def windowed_revenue(events: DataFrame, window: str = "1 hour", watermark: str = "1 day",
-                     key: str = "country") -> DataFrame:
+                     key: str = "country", max_ahead: str = "1 hour") -> DataFrame:
     """Revenue, orders and AOV per key and event-time window.
 
     Events without a well-formed event time belong to no window and are left out here
     (the all-time KPIs still count them). Events later than the watermark behind the
     newest event time are dropped from their window, which lets the state of closed
     windows be released; emitted windows are final (append mode).
+
+    When ``events`` carries the broker time (``kafka_timestamp``), an event time more
+    than ``max_ahead`` after it is not trusted for windowing: one event from a wrong
+    clock far in the future would otherwise move the watermark past every later event.
     """
     timed = events.withColumn("event_ts", event_timestamp(F.col("event_time"))) \
                   .filter(F.col("event_ts").isNotNull())
+    if "kafka_timestamp" in events.columns:
+        limit = F.col("kafka_timestamp") + F.expr(f"INTERVAL {max_ahead}")
+        timed = timed.filter(F.col("event_ts") <= limit)
     agg = (timed.withWatermark("event_ts", watermark)
            .groupBy(F.window("event_ts", window).alias("w"), F.col(key))
            .agg(*kpi_aggregates(exact_revenue(timed), F.col("order_id"))))

@@ -158,3 +158,42 @@ def test_reports_from_the_stream_snapshot_root(spark, tmp_path):
     rows = sorted(ops.report_refresh(cat).filter("deployment = 'board'").collect(), key=lambda r: r["rank"])
     assert [r.country for r in rows] == ["Australia", "UK", "Japan", None, "USA", "uk", "Germany"]
     assert rows[0].revenue_text == "$45.00" and rows[0].data_mode == "live"
+
+
+def test_future_event_time_does_not_blank_windows(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    def sale(oid, event_time, broker_time):
+        # Messages made up for the test.
+        return (f'{{"order_id":"{oid}","country":"UK","price":1.0,"quantity":1,"event_time":"{event_time}"}}',
+                broker_time)
+
+    batches = [
+        [sale(f"A{i}", f"2026-04-01T10:{i:02d}:00", f"2026-04-01 10:{i:02d}:05") for i in range(30)]
+        + [sale("Z", "2099-01-01T00:00:00", "2026-04-01 10:30:05")],  # a clock far in the future
+        [sale(f"B{i}", f"2026-04-02T12:{i:02d}:00", f"2026-04-02 12:{i:02d}:05") for i in range(30)],
+        [sale(f"C{i}", f"2026-04-02T12:{i:02d}:00", f"2026-04-02 12:{i:02d}:05") for i in range(30, 60)]
+        + [sale(f"D{i}", f"2026-04-02T13:{i:02d}:00", f"2026-04-02 13:{i:02d}:05") for i in range(30, 40)],
+    ]
+    archive = tmp_path / "archive"
+    for n, rows in enumerate(batches):
+        out = str(tmp_path / f"part{n}")
+        spark.createDataFrame(rows, "v string, t string").select(
+            F.lit("storefront.sales").alias("topic"), F.lit(0).alias("kafka_partition"),
+            F.monotonically_increasing_id().alias("kafka_offset"),
+            F.to_timestamp(F.concat("t", F.lit("Z"))).alias("kafka_timestamp"), F.lit(0).alias("timestamp_type"),
+            F.lit(None).cast("binary").alias("msg_key"), F.encode("v", "UTF-8").alias("value"),
+        ).coalesce(1).write.parquet(out)
+        archive.mkdir(exist_ok=True)
+        (f,) = [x for x in os.listdir(out) if x.endswith(".parquet")]
+        os.rename(os.path.join(out, f), archive / f"part-{n}.parquet")
+        os.utime(archive / f"part-{n}.parquet", (1_700_000_000 + n, 1_700_000_000 + n))
+    run = jobs.StreamRun(str(tmp_path / "run"))
+    out = jobs.windowed_revenue_stream(spark, run, archive_path=str(archive), files_per_trigger=1,
+                                       watermark="10 minutes")
+    hours = {r.window_start.strftime("%Y-%m-%d %H"): r.total_orders for r in out.collect()}
+    assert "2099-01-01 00" not in hours
+    assert hours.get("2026-04-01 10") == 30
+    # The 12:00 window gets rows from two batches; a watermark moved to 2099 by the
+    # untrusted event would have closed it after the first and dropped the second.
+    assert hours.get("2026-04-02 12") == 60
