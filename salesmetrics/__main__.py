@@ -1,9 +1,13 @@
-"""Run one batch job from the command line.
+"""Run a batch job, or the streaming KPI job, from the command line.
 
     python -m salesmetrics JOB TABLES_DIR [--output PATH] [--format parquet|csv|json] [--show N]
+    python -m salesmetrics stream RUN_DIR (--bootstrap SERVERS | --archive PATH)
+                           [--topic T] [--every "2 seconds"]
 
-With ``--output`` the result is written there (Spark's distributed writer); otherwise
-up to ``--show`` rows are printed. Session settings come from the usual Spark
+With ``--output`` a batch result is written there (Spark's distributed writer);
+otherwise up to ``--show`` rows are printed. ``stream`` runs the KPI stream on the
+checkpoint and snapshot root in RUN_DIR: to the end of the available input, or, with
+``--every``, continuously until stopped. Session settings come from the usual Spark
 configuration (``spark-submit`` options or ``spark-defaults.conf``).
 """
 
@@ -30,8 +34,41 @@ def batch_jobs() -> dict:
     return jobs
 
 
+def stream_main(argv: list[str]) -> int:
+    """Run the streaming KPI job (see the module docstring)."""
+    from pyspark.sql import SparkSession
+
+    from salesmetrics import DEFAULT_TOPIC
+    from salesmetrics.plans import streaming_jobs
+
+    parser = argparse.ArgumentParser(prog="salesmetrics stream", description="Run the streaming KPI job.")
+    parser.add_argument("run_dir", help="folder for the checkpoint and snapshots; reuse it to resume")
+    source = parser.add_mutually_exclusive_group(required=True)
+    source.add_argument("--bootstrap", help="Kafka bootstrap servers")
+    source.add_argument("--archive", help="folder of Parquet message files")
+    parser.add_argument("--topic", default=DEFAULT_TOPIC)
+    parser.add_argument("--every", help="processing-time trigger, e.g. '2 seconds'; runs until stopped")
+    args = parser.parse_args(argv)
+
+    spark = SparkSession.builder.appName("salesmetrics-stream").getOrCreate()
+    run = streaming_jobs.StreamRun(args.run_dir)
+    kafka = {"kafka.bootstrap.servers": args.bootstrap} if args.bootstrap else None
+    if args.every:
+        query = streaming_jobs.start_topic_kpi_stream(spark, run, topic=args.topic, kafka_options=kafka,
+                                                      archive_path=args.archive, processing_time=args.every)
+        query.awaitTermination()
+    else:
+        streaming_jobs.topic_kpi_snapshots(spark, run, topic=args.topic, kafka_options=kafka,
+                                           archive_path=args.archive,
+                                           files_per_trigger=1 if args.archive else None).show(truncate=False)
+    return 0
+
+
 def main(argv: list[str] | None = None) -> int:
     """Parse arguments, run the job and print or write its result."""
+    argv = sys.argv[1:] if argv is None else argv
+    if argv and argv[0] == "stream":
+        return stream_main(argv[1:])
     jobs = batch_jobs()
     parser = argparse.ArgumentParser(prog="salesmetrics", description="Run a sales KPI batch job.")
     parser.add_argument("job", choices=sorted(jobs))
