@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmetrics import DEFAULT_TOPIC
+from salesmetrics.sources import files as file_system
 from salesmetrics.functions.parsing import decode_utf8, with_parsed_events
 from salesmetrics.sources.tables import read_table
 
@@ -85,16 +86,26 @@ def read_topic_stream(spark: SparkSession, *, topic: str = DEFAULT_TOPIC,
     return df.filter(F.col("topic") == F.lit(topic)).select(*MESSAGE_COLUMNS)
 
 
+# Modification time given to the first archive file; later slices follow a second apart.
+ARCHIVE_BASE_TIME_MS = 1_000_000_000_000
+
+
 def archive_topic(messages: DataFrame, path: str, files: int) -> None:
     """Write messages as a topic archive: ``files`` Parquet files, each a slice of broker time.
 
     Messages are range-partitioned by broker time, so file ``part-0000k`` holds the k-th
     time slice of every partition (offsets rise with broker time within a partition),
     as successive fetches from a live topic would; each file is sorted by position.
+    File modification times follow the slices, so a file stream replays the archive in
+    broker-time order.
     """
     (messages.repartitionByRange(files, "kafka_timestamp")
      .sortWithinPartitions("topic", "kafka_partition", "kafka_offset")
      .write.mode("errorifexists").parquet(path))
+    spark = messages.sparkSession
+    parts = sorted(n for n in file_system.list_names(spark, path) if n.startswith("part-"))
+    for i, name in enumerate(parts):
+        file_system.set_modification_time(spark, f"{path.rstrip('/')}/{name}", ARCHIVE_BASE_TIME_MS + 1000 * i)
 
 
 def parse_messages(messages: DataFrame, keep_object_flag: bool = False) -> DataFrame:
