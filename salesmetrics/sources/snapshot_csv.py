@@ -130,8 +130,9 @@ def committed_versions(spark: SparkSession, root: str) -> list[int]:
 def write_snapshot(kpis: DataFrame, root: str, batch_id: int, files: int | None = None) -> bool:
     """Write ``kpis`` as the snapshot version ``batch_id`` below ``root``.
 
-    Money is written as plain decimals (no exponent), text untrimmed, null as an empty
-    field and the empty string quoted. A version that is already committed is left as
+    Money is written as plain decimals (no exponent), text untrimmed and quoted when
+    needed with doubled quotes inside, null as an empty field and the empty string as
+    ``""``. A version that is already committed is left as
     it is (a replayed batch); returns whether a new version was written. ``files``
     caps the number of CSV files of the version (rows are never cut).
     """
@@ -147,6 +148,7 @@ def write_snapshot(kpis: DataFrame, root: str, batch_id: int, files: int | None
         out = out.coalesce(files)
     (out.write.mode("overwrite")
      .option("header", "true")
+     .option("escape", '"')
      .option("ignoreLeadingWhiteSpace", "false")
      .option("ignoreTrailingWhiteSpace", "false")
      .option("encoding", "UTF-8")
@@ -154,19 +156,26 @@ def write_snapshot(kpis: DataFrame, root: str, batch_id: int, files: int | None
     return True
 
 
+# Stands for a quoted empty field while reading, so "" and a missing value stay apart.
+_EMPTY_MARK = "\u0000empty\u0000"
+
+
 def read_snapshot_version(spark: SparkSession, root: str, batch_id: int) -> DataFrame:
     """Read one committed version back, columns matched by name and typed."""
     if not is_committed(spark, root, batch_id):
         raise FileNotFoundError(f"snapshot version {batch_id} under {root} is not committed")
     df = (spark.read.option("header", "true")
           .option("multiLine", "true")
+          .option("escape", '"')
+          .option("emptyValue", _EMPTY_MARK)
           .option("ignoreLeadingWhiteSpace", "false")
           .option("ignoreTrailingWhiteSpace", "false")
           .option("inferSchema", "false")
           .option("encoding", "UTF-8")
           .csv(version_dir(root, batch_id)))
+    country = F.col("country").cast("string")
     return df.select(
-        F.col("country").cast("string").alias("country"),
+        F.when(country == F.lit(_EMPTY_MARK), F.lit("")).otherwise(country).alias("country"),
         F.col("total_revenue").try_cast("double").alias("total_revenue"),
         F.col("total_orders").try_cast("bigint").alias("total_orders"),
         F.col("avg_order_value").try_cast("double").alias("avg_order_value"),
