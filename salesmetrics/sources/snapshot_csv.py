@@ -127,7 +127,8 @@ def committed_versions(spark: SparkSession, root: str) -> list[int]:
     return sorted(out)
 
 
-def write_snapshot(kpis: DataFrame, root: str, batch_id: int, files: int | None = None) -> bool:
+def write_snapshot(kpis: DataFrame, root: str, batch_id: int, files: int | None = None,
+                   key: str = "country") -> bool:
     """Write ``kpis`` as the snapshot version ``batch_id`` below ``root``.
 
     Money is written as plain decimals (no exponent), text untrimmed and quoted when
@@ -139,7 +140,7 @@ def write_snapshot(kpis: DataFrame, root: str, batch_id: int, files: int | None
     if is_committed(kpis.sparkSession, root, batch_id):
         return False
     out = kpis.select(
-        F.col("country"),
+        F.col(key),
         F.col("total_revenue").cast("decimal(38,2)").alias("total_revenue"),
         F.col("total_orders"),
         F.col("avg_order_value").cast("decimal(38,2)").alias("avg_order_value"),
@@ -160,7 +161,7 @@ def write_snapshot(kpis: DataFrame, root: str, batch_id: int, files: int | None
 _EMPTY_MARK = "\u0000empty\u0000"
 
 
-def read_snapshot_version(spark: SparkSession, root: str, batch_id: int) -> DataFrame:
+def read_snapshot_version(spark: SparkSession, root: str, batch_id: int, key: str = "country") -> DataFrame:
     """Read one committed version back, columns matched by name and typed."""
     if not is_committed(spark, root, batch_id):
         raise FileNotFoundError(f"snapshot version {batch_id} under {root} is not committed")
@@ -173,9 +174,9 @@ def read_snapshot_version(spark: SparkSession, root: str, batch_id: int) -> Data
           .option("inferSchema", "false")
           .option("encoding", "UTF-8")
           .csv(version_dir(root, batch_id)))
-    country = F.col("country").cast("string")
+    value = F.col(key).cast("string")
     return df.select(
-        F.when(country == F.lit(_EMPTY_MARK), F.lit("")).otherwise(country).alias("country"),
+        F.when(value == F.lit(_EMPTY_MARK), F.lit("")).otherwise(value).alias(key),
         F.col("total_revenue").try_cast("double").alias("total_revenue"),
         F.col("total_orders").try_cast("bigint").alias("total_orders"),
         F.col("avg_order_value").try_cast("double").alias("avg_order_value"),
