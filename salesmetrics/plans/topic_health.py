@@ -22,7 +22,9 @@ def dead_letter_messages(spark: SparkSession, tables_dir: str, output_dir: str |
     """
     out = output_dir or new_work_dir(spark, "dead-letters")
     msgs = read_messages(spark, tables_dir, topic=None)
-    quality.dead_letters(msgs).write.mode("overwrite").parquet(out)
+    # Dead letters are a small share of every scan task's messages: rebalance them so
+    # adaptive execution writes a few well-sized files instead of one tiny file per task.
+    quality.dead_letters(msgs).hint("rebalance").write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
 
