@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmetrics.functions.parsing import with_parsed_events
+from salesmetrics.session import materialize
 
 _BLANK = r"^\s*$"
 
@@ -24,7 +25,8 @@ def fingerprint_aggregates() -> list:
 def landing_file_report(lines: DataFrame) -> DataFrame:
     """Per file: line count, blank and unparseable lines, and the earlier file it copies.
 
-    One aggregation over the lines gives each file's counts and fingerprint. Files with
+    One aggregation over the lines gives each file's counts and fingerprint (one row per
+    file, checkpointed once since three branches read it). Files with
     equal fingerprints form candidate groups; each file is compared with the earliest
     file of its group (by modification time, then path) line by line, so a copy is
     confirmed exactly without pairing every file with every other. Within a group the
@@ -32,13 +34,13 @@ def landing_file_report(lines: DataFrame) -> DataFrame:
     """
     parsed = with_parsed_events(lines.withColumn("_text", F.col("line")), "_text", keep_object_flag=True)
     blank = F.col("line").rlike(_BLANK)
-    per_file = parsed.groupBy("file_path").agg(
+    per_file = materialize(parsed.groupBy("file_path").agg(
         F.max("modified_at").alias("modified_at"),
         F.count(F.lit(1)).alias("lines"),
         F.sum(blank.cast("bigint")).alias("blank_lines"),
         F.sum((~blank & ~F.col("is_object")).cast("bigint")).alias("unparseable_lines"),
         *fingerprint_aggregates(),
-    )
+    ))
     fingerprint = ["_lines", "_h1", "_h2"]
     # The earliest file of each fingerprint group, by an aggregate (partial per task), so
     # a group with very many copies never lands whole in one task.

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesmetrics.functions.parsing import decode_utf8, with_parsed_events
-from salesmetrics.operators.reports import materialize
+from salesmetrics.session import materialize
 
 FAULT_CATEGORIES = [
     "null_value", "unparseable", "null_order_id", "null_product_id", "null_country",

@@ -9,12 +9,11 @@ one task or onto the driver.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmetrics.functions.text import count_text, money_text, whole_dollar_text
-from salesmetrics.session import checkpoint_root
+from salesmetrics.session import materialize
 
 AOV_BUCKETS = ("avg_order_value", False)
 
@@ -49,20 +48,6 @@ def order_bucket(value: Column, descending: bool) -> Column:
     return F.when(x.isNull(), F.lit(_NULL_BUCKET)).otherwise(b).cast("bigint")
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the checkpoint folder and continue from there.
-
-    The frame is persisted only while the checkpoint is written (so it is computed
-    once), then unpersisted; later reads come from the reliable checkpoint files.
-    """
-    checkpoint_root(df.sparkSession)
-    df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return df.checkpoint(eager=True)
-    finally:
-        df.unpersist()
-
-
 def rank_rows(df: DataFrame, order: list[Column], rank_col: str = "rank",
               bucket_by: tuple[str, bool] = ("total_revenue", True),
               materialize_input: bool = True) -> DataFrame:

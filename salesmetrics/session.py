@@ -35,3 +35,21 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder below the checkpoint root for one run of a job."""
     root = checkpoint_root(spark)
     return os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df):
+    """Write ``df`` once to the checkpoint folder and continue from there.
+
+    For a small intermediate that several branches of a plan read: the frame is
+    persisted only while the reliable checkpoint is written (so it is computed once),
+    then unpersisted; later reads come from the checkpoint files, which survive lost
+    executors.
+    """
+    from pyspark import StorageLevel
+
+    checkpoint_root(df.sparkSession)
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
