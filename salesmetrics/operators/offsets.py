@@ -41,14 +41,21 @@ def pending_messages(messages: DataFrame, offsets: DataFrame) -> DataFrame:
 
 
 def checkpoint_lag(checkpoints: DataFrame, messages: DataFrame) -> DataFrame:
-    """Per query and partition: last committed batch and offset, topic end and pending count."""
+    """Per query and partition: last committed batch and offset, topic end and pending count.
+
+    One pass over the messages: each is joined with the committed offsets of the
+    queries reading its partition (a size-checked broadcast), then the topic end and
+    the pending count are aggregated together per query and partition.
+    """
     offsets = committed_offsets(checkpoints)
-    ends = messages.groupBy("topic", "kafka_partition").agg(
-        (F.max("kafka_offset") + F.lit(1)).alias("end_of_topic"))
-    pending = (pending_messages(messages.select("topic", "kafka_partition", "kafka_offset"), offsets)
-               .groupBy(*_POSITION).agg(F.count(F.lit(1)).alias("pending_messages")))
-    out = (offsets.join(ends, ["topic", "kafka_partition"], "left")
-           .join(pending, _POSITION, "left"))
+    small = offsets.select(*_POSITION, "committed_offset")
+    joined = join_small(messages.select("topic", "kafka_partition", "kafka_offset"), small,
+                        ["topic", "kafka_partition"])
+    waiting = F.col("committed_offset").isNull() | (F.col("kafka_offset") >= F.col("committed_offset"))
+    per_position = joined.groupBy(*_POSITION).agg(
+        (F.max("kafka_offset") + F.lit(1)).alias("end_of_topic"),
+        F.count(F.when(waiting, F.lit(1))).alias("pending_messages"))
+    out = offsets.join(per_position, _POSITION, "left")
     return out.select(
         *_POSITION, "last_committed_batch", "committed_offset", "end_of_topic",
         F.coalesce("pending_messages", F.lit(0)).cast("bigint").alias("pending_messages"),
