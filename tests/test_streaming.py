@@ -197,3 +197,21 @@ def test_future_event_time_does_not_blank_windows(spark, tmp_path):
     # The 12:00 window gets rows from two batches; a watermark moved to 2099 by the
     # untrusted event would have closed it after the first and dropped the second.
     assert hours.get("2026-04-02 12") == 60
+
+
+def test_publish_stream_restart_is_exactly_once(spark, tmp_path):
+    from collections import Counter
+
+    from salesmetrics.operators.generate import generate_sales
+
+    # Export rows generated for the test, dropped into the export folder in two rounds.
+    exports = tmp_path / "exports"
+    generate_sales(spark.range(0, 200)).repartition(2).write.parquet(str(exports / "a"))
+    run = jobs.StreamRun(str(tmp_path / "run"))
+    first = jobs.publish_event_stream(spark, run, str(exports), "sales.copy").count()
+    assert first == 200
+    generate_sales(spark.range(200, 350)).repartition(3).write.parquet(str(exports / "b"))
+    out = jobs.publish_event_stream(spark, run, str(exports), "sales.copy").collect()
+    assert len(out) == 350
+    ids = Counter(__import__("json").loads(r.value)["order_id"] for r in out)
+    assert len(ids) == 350 and set(ids.values()) == {1}
