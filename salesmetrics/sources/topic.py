@@ -65,7 +65,8 @@ def read_topic_stream(spark: SparkSession, *, topic: str = DEFAULT_TOPIC,
 
     With ``kafka_options`` (at least ``kafka.bootstrap.servers``) the Kafka source is
     used; otherwise ``archive_path`` names a folder of Parquet message files with the
-    stored message schema (a topic archive), replayed as a file stream.
+    stored message schema (a topic archive, nested folders included), replayed as a
+    file stream in file modification order.
     """
     if kafka_options is not None:
         reader = (spark.readStream.format("kafka")
@@ -79,7 +80,7 @@ def read_topic_stream(spark: SparkSession, *, topic: str = DEFAULT_TOPIC,
         return from_kafka_frame(reader.load())
     if archive_path is None:
         raise ValueError("either kafka_options or archive_path is required")
-    reader = spark.readStream.schema(MESSAGE_SCHEMA).format("parquet")
+    reader = spark.readStream.schema(MESSAGE_SCHEMA).format("parquet").option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     df = reader.load(archive_path)
