@@ -112,3 +112,30 @@ def test_rank_rows_many_partitions(spark):
                  key=lambda r: r["rank"])
     keys = [(r.avg_order_value is None, r.avg_order_value or 0, r.country) for r in got]
     assert keys == sorted(keys)
+
+
+def test_display_rounding_rules(spark):
+    from pyspark.sql import functions as F
+
+    from salesmetrics.functions.text import count_text, money_text, money_text_half_up, whole_dollar_text
+
+    df = spark.createDataFrame([(0.125, 100.5, 1234567), (2.675, 101.5, 0), (-0.125, -2.5, 5)],
+                               "x double, y double, n bigint")
+    rows = df.select(money_text(F.col("x")).alias("a"), money_text_half_up(F.col("x")).alias("b"),
+                     whole_dollar_text(F.col("y")).alias("c"), count_text(F.col("n")).alias("d")).collect()
+    # Exact binary ties go to even; 2.675 is just below the tie as a double.
+    assert [r.a for r in rows] == ["$0.12", "$2.67", "$-0.12"]
+    # Half away from zero on the decimal form.
+    assert [r.b for r in rows] == ["$0.13", "$2.68", "$-0.13"]
+    assert [r.c for r in rows] == ["$100", "$102", "$-2"]
+    assert [r.d for r in rows] == ["1,234,567", "0", "5"]
+
+
+def test_headline_text_uses_unrounded_aov(spark):
+    from salesmetrics.functions.text import money_text
+    from pyspark.sql import functions as F
+
+    # Revenue 0.25 over 2 orders is exactly 0.125: shown as $0.12 (ties to even).
+    kpis = spark.createDataFrame([("A", 0.25, 2, 0.13)], SCHEMA)
+    (h,) = reports.headline(kpis).select(money_text(F.col("avg_order_value")).alias("t")).collect()
+    assert h.t == "$0.12"
