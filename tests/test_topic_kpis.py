@@ -154,3 +154,17 @@ def test_shares_sum_to_hundred_and_one_leader(spark):
     ranking = jobs.revenue_ranking(spark, folder).collect()
     assert sum(r.is_top for r in ranking) == 1
     assert sorted(r["rank"] for r in ranking) == list(range(1, len(ranking) + 1))
+
+
+def test_event_day_rules(spark):
+    from datetime import date
+
+    from salesmetrics.functions.eventtime import event_day
+
+    # Event times made up for the test.
+    cases = [("2026-03-01T23:59:59", date(2026, 3, 1)), ("1999-01-01T00:00:00", date(1999, 1, 1)),
+             ("2026-02-30T00:00:00", None), ("2026-03-01T00:00:00Z", None), ("2026/03/01T00:00:00", None),
+             ("2026-03-01T24:00:00", None), ("", None), (None, None), ("2026-03-01 00:00:00", None)]
+    df = spark.createDataFrame([(t,) for t, _ in cases], "t string")
+    got = [r.d for r in df.select(event_day(F.col("t")).alias("d")).collect()]
+    assert got == [d for _, d in cases]
