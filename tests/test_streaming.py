@@ -215,3 +215,21 @@ def test_publish_stream_restart_is_exactly_once(spark, tmp_path):
     assert len(out) == 350
     ids = Counter(__import__("json").loads(r.value)["order_id"] for r in out)
     assert len(ids) == 350 and set(ids.values()) == {1}
+
+
+def test_publisher_keeps_newest_versions(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    t0 = time.time() - 3600
+    for k in range(5):
+        write_file(landing, f"{k}.jsonl", EDGE_LINES[2 * k: 2 * k + 2], t0 + 10 * k)
+    run = jobs.StreamRun(str(tmp_path / "run"))
+    final = jobs.landing_kpi_snapshots(spark, run, str(landing), console=False)
+    assert committed_versions(spark, run.snapshots) == [2, 3, 4]
+    assert {r.country: r.total_orders for r in final.collect()} == {
+        c: v[1] for c, v in kpis_of_lines(EDGE_LINES[:10]).items()}
+
+
+def kpis_of_lines(lines):
+    from model import kpis, parse_event
+    return kpis([parse_event(line) for line in lines])
