@@ -233,3 +233,24 @@ def test_publisher_keeps_newest_versions(spark, tmp_path):
 def kpis_of_lines(lines):
     from model import kpis, parse_event
     return kpis([parse_event(line) for line in lines])
+
+
+def test_product_keyed_stream_snapshots(spark, tmp_path):
+    from salesmetrics.functions.parsing import with_parsed_events
+    from salesmetrics.operators.kpis import kpis_by
+    from salesmetrics.streaming import kpi_stream
+
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    write_file(landing, "a.jsonl", EDGE_LINES[:6], time.time() - 100)
+    write_file(landing, "b.jsonl", EDGE_LINES[6:], time.time() - 50)
+    run = jobs.StreamRun(str(tmp_path / "run"))
+    files = (spark.readStream.format("text").option("wholetext", "true").option("maxFilesPerTrigger", "1")
+             .option("maxFileAge", "36500d").load(str(landing)))
+    events = with_parsed_events(jobs.file_lines(files, "value").select("value_text"), "value_text")
+    publisher = kpi_stream.SnapshotPublisher(run.snapshots, key="product_id", console=False)
+    kpi_stream.run_stream(kpi_stream.kpi_stream(events, "product_id"), publisher, run.checkpoint)
+    got = {tuple(r) for r in kpi_stream.latest_snapshot(spark, run.snapshots, key="product_id").collect()}
+    batch_lines = spark.createDataFrame([(l,) for l in EDGE_LINES], "value_text string")
+    want = {tuple(r) for r in kpis_by(with_parsed_events(batch_lines, "value_text"), "product_id").collect()}
+    assert got == want
