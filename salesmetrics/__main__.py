@@ -19,6 +19,8 @@ import sys
 from salesmetrics.plans import publishing, snapshot_reports, topic_health, topic_kpis
 
 _MODULES = (topic_kpis, topic_health, snapshot_reports, publishing)
+# Building blocks with the job signature that are not jobs themselves.
+_NOT_JOBS = {"parsed_topic"}
 
 
 def batch_jobs() -> dict:
@@ -27,7 +29,8 @@ def batch_jobs() -> dict:
     for module in _MODULES:
         for name in dir(module):
             fn = getattr(module, name)
-            if callable(fn) and not name.startswith("_") and getattr(fn, "__module__", "") == module.__name__:
+            if (callable(fn) and not name.startswith("_") and name not in _NOT_JOBS
+                    and getattr(fn, "__module__", "") == module.__name__):
                 params = list(fn.__code__.co_varnames[: fn.__code__.co_argcount])
                 if params[:2] == ["spark", "tables_dir"]:
                     jobs[name] = fn
