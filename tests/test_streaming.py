@@ -254,3 +254,14 @@ def test_product_keyed_stream_snapshots(spark, tmp_path):
     batch_lines = spark.createDataFrame([(l,) for l in EDGE_LINES], "value_text string")
     want = {tuple(r) for r in kpis_by(with_parsed_events(batch_lines, "value_text"), "product_id").collect()}
     assert got == want
+
+
+def test_stream_session_sizes_state_without_touching_caller(spark):
+    from salesmetrics.streaming.kpi_stream import stream_session
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    s = stream_session(spark, 3)
+    assert s.conf.get("spark.sql.shuffle.partitions") == "3"
+    assert s.conf.get("spark.sql.session.timeZone") == spark.conf.get("spark.sql.session.timeZone")
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    assert stream_session(spark, None) is spark
