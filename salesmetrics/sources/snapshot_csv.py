@@ -17,9 +17,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmetrics.session import materialize
 from salesmetrics.sources import files
 
 SNAPSHOT_COLUMNS = ["country", "total_revenue", "total_orders", "avg_order_value"]
+# Rows per snapshot CSV file: a country table is one file, a large key set several.
+ROWS_PER_SNAPSHOT_FILE = 1_000_000
 SUCCESS_MARKER = "_SUCCESS"
 
 # One CSV field after its leading comma: a quoted field (doubled quotes inside) or a run
@@ -134,19 +137,23 @@ def write_snapshot(kpis: DataFrame, root: str, batch_id: int, files: int | None
     Money is written as plain decimals (no exponent), text untrimmed and quoted when
     needed with doubled quotes inside, null as an empty field and the empty string as
     ``""``. A version that is already committed is left as
-    it is (a replayed batch); returns whether a new version was written. ``files``
-    caps the number of CSV files of the version (rows are never cut).
+    it is (a replayed batch); returns whether a new version was written. ``files`` is
+    the number of CSV files of the version; by default one per million rows, so a KPI
+    table is one file (Spark would otherwise add a header-only file for an empty first
+    partition, which readers that check a version's first file reject).
     """
     if is_committed(kpis.sparkSession, root, batch_id):
         return False
+    if files is None:
+        kpis = materialize(kpis)
+        files = max(1, -(-kpis.count() // ROWS_PER_SNAPSHOT_FILE))
     out = kpis.select(
         F.col(key),
         F.col("total_revenue").cast("decimal(38,2)").alias("total_revenue"),
         F.col("total_orders"),
         F.col("avg_order_value").cast("decimal(38,2)").alias("avg_order_value"),
     )
-    if files:
-        out = out.coalesce(files)
+    out = out.coalesce(files)
     (out.write.mode("overwrite")
      .option("header", "true")
      .option("escape", '"')
