@@ -13,6 +13,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ from salesmetrics.llm.words import LOWER, word_blocks
 
 WORD_SLOTS = 1 << 14
 LEVELS = 16
+MIN_SCORE = 0.3
 SLOTS = WORD_SLOTS + len(FEATURES) * LEVELS + 1024
 
 
@@ -61,31 +63,37 @@ class Machine:
         self.bias -= rate * float((chance - labels).mean())
 
 
-def classify(documents: DataFrame, labels: DataFrame, metadata: Column | None = None, min_score: float = 0.3, training_documents: int = 8_000) -> DataFrame:
+def classify(documents: DataFrame, labels: DataFrame, metadata: Column | None = None, min_score: float = MIN_SCORE, training_documents: int = 8_000) -> DataFrame:
     """Scores every whole text for quality.
 
+    Returns a row per document: ``doc_id``, ``score`` and ``predicted`` (1 from ``min_score``
+    up, else 0). See ``scorer`` for the rest. An empty table gives no rows.
+    """
+    score = scorer(documents, labels, metadata, training_documents)
+    return documents.select("doc_id", score.alias("score")).withColumn("predicted", (F.col("score") >= min_score).cast("int"))
+
+
+def scorer(documents: DataFrame, labels: DataFrame, metadata: Column | None = None, training_documents: int = 8_000) -> Column:
+    """A column of ``documents`` with their quality scores, from 0 to 1, higher for good ones.
+
     ``documents`` needs ``doc_id`` (long) and ``text``, ``labels`` needs ``doc_id`` and
-    ``quality`` (1 good, 0 bad); other columns are ignored. The features are hashed words,
-    levels of the text's structural rates, and ``metadata``, a column with a category.
-    The machine learns from up to ``training_documents`` labelled documents.
-
-    Returns a row per document: ``doc_id``, ``score`` (0 to 1, higher for good ones) and
-    ``predicted`` (1 from ``min_score`` up, else 0). A null text counts as empty; empty texts
-    are scored by their structure. Without labels every score is near one half. An empty
-    table gives no rows.
+    ``quality`` (1 good, 0 bad); other columns don't matter. The features are hashed words,
+    levels of the text's structural rates, and ``metadata``, a column with a category. The
+    machine learns from up to ``training_documents`` labelled documents. A null text counts as
+    empty; empty texts are scored by their structure. Without labels all scores are near one half.
     """
+    text = F.col("text").cast("binary")
     category = F.lit("") if metadata is None else F.coalesce(metadata.cast("string"), F.lit(""))
-    texts = documents.select("doc_id", F.col("text").cast("binary").alias("text"), category.alias("category"))
+    texts = documents.select("doc_id", text.alias("text"), category.alias("category"))
     sample = labelled_sample(texts, labels, "quality", training_documents)
     machine = train(sample.mapInArrow(_sparse, "label double, slots array<int>, values array<double>").toArrow())
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            scores = [machine.scores(*features(*x), np.zeros(1, np.int64))[0] for x in _rows(batch)]
-            yield pa.record_batch({"doc_id": batch["doc_id"], "score": pa.array(scores, pa.float64())})
+    @F.pandas_udf("double")
+    def score(texts: pd.Series, categories: pd.Series) -> pd.Series:
+        start = np.zeros(1, np.int64)
+        return pd.Series([machine.scores(*features(x or b"", c), start)[0] for x, c in zip(texts, categories)], dtype="float64")
 
-    scored = texts.mapInArrow(score, "doc_id long, score double")
-    return scored.withColumn("predicted", (F.col("score") >= min_score).cast("int"))
+    return score(text, category)
 
 
 def length_class() -> Column:
@@ -124,11 +132,7 @@ def train(sample: pa.Table, rank: int = 8, epochs: int = 6, rate: float = 0.1, b
     return machine
 
 
-def _rows(batch: pa.RecordBatch) -> Iterator[tuple[bytes, str]]:
-    return ((text or b"", category) for text, category in zip(batch["text"].to_pylist(), batch["category"].to_pylist()))
-
-
 def _sparse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        slots, values = zip(*(features(*x) for x in _rows(batch))) if len(batch) else ((), ())
+        slots, values = zip(*(features(x or b"", c) for x, c in zip(batch["text"].to_pylist(), batch["category"].to_pylist()))) if len(batch) else ((), ())
         yield pa.record_batch({"label": batch["label"], "slots": pa.array(slots, pa.list_(pa.int32())), "values": pa.array(values, pa.list_(pa.float64()))})

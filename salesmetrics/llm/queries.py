@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmetrics.llm import byte_bpe, packing, quality_classifier, quality_rules, simhash, vector_search, warc
+from salesmetrics.llm import byte_bpe, packing, paragraphs, quality_classifier, quality_rules, secrets, simhash, vector_search, warc
 from salesmetrics.llm.tables import read_table
 from salesmetrics.session import new_work_dir
 
@@ -60,3 +60,18 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Where every token of every document goes in training sequences of 1024 tokens."""
     pieces = packing.pack(read_table(spark, folder, "documents"), byte_bpe.rank_file(), capacity=1024)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages that stand in more than one document, and which of them to remove."""
+    return paragraphs.shared_passages(read_table(spark, folder, "documents"))
+
+
+def secrets_in_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's secrets: counts of the known formats, their digest, and all spans."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    found = secrets.with_secrets(documents, secrets.train(documents))
+    known = lambda kind: F.size(F.filter("secrets", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"].cast("string"), x["end"].cast("string"))), ",")
+    base = listed(F.filter("secrets", lambda x: x["kind"] != "random"))
+    return found.select("doc_id", known("assign"), known("access"), known("hex"), F.sha2(base.cast("binary"), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
