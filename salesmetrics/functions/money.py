@@ -41,10 +41,6 @@ def ratio_cents(total: Column, count: Column) -> Column:
     r = total.cast("decimal(38,6)")
     n = count.cast("bigint")
     numerator = F.abs(r) * F.lit(200) + n
-    cents = F.call_function("div", numerator, F.nullif(n * F.lit(2), F.lit(0)))
+    divisor = F.nullif((n * F.lit(2)).cast("decimal(20,0)"), F.lit(0))
+    cents = (numerator - numerator % divisor) / divisor
     return F.when((n != 0) & r.isNotNull(), (F.signum(r) * cents.cast("double")) / F.lit(100.0))
-
-
-def exact_sum_double(amount: Column, scale: int = 9) -> Column:
-    """Sum of double amounts taken at their shortest decimal form, exactly; as a double."""
-    return F.sum(amount.try_cast(f"decimal(38,{scale})")).cast("double")

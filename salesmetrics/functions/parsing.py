@@ -35,19 +35,17 @@ EVENT_SCHEMA = (
     "price DOUBLE, quantity INT, event_time STRING"
 )
 
-_MALFORMED = "_malformed"
-_RAW_SCHEMA = ", ".join(f"{f} VARIANT" for f in EVENT_FIELDS) + f", {_MALFORMED} STRING"
+# The text is parsed as the first element of an array that ends in a mark: only a text that
+# is one whole JSON value leaves the mark in second place.
+_END = "_end"
 _JSON_OPTIONS = {
     "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": _MALFORMED,
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "true",
     "allowUnquotedFieldNames": "false",
     "allowComments": "false",
 }
 _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
-# One JSON object ends in '}' followed only by JSON white space.
-_ENDS_AS_OBJECT = r"\}[ \t\n\r]*$"
 
 
 def decode_utf8(value: Column) -> Column:
@@ -60,19 +58,15 @@ def is_valid_utf8(value: Column) -> Column:
     return F.is_valid_utf8(value.cast("string"))
 
 
-def parse_raw(text: Column) -> Column:
-    """Parse text into a struct of six variants plus the malformed-record marker."""
-    return F.from_json(text, _RAW_SCHEMA, _JSON_OPTIONS)
+def parse_raw(text: Column, fields: tuple[str, ...] = EVENT_FIELDS) -> Column:
+    """Parse text into an array of a struct of variants and the end mark."""
+    schema = ", ".join(f"{f}: VARIANT" for f in fields)
+    return F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{_END}":1}}]')), f"array<struct<{schema}, {_END}: INT>>", _JSON_OPTIONS)
 
 
-def is_json_object(text: Column, raw: Column) -> Column:
-    """True when ``text`` is one JSON object; false for null, broken or non-object text."""
-    return (
-        text.isNotNull()
-        & raw.isNotNull()
-        & raw[_MALFORMED].isNull()
-        & text.rlike(_ENDS_AS_OBJECT)
-    )
+def is_json_object(raw: Column) -> Column:
+    """True when the parsed text is one JSON object; false for null, broken or other text."""
+    return F.coalesce((F.size(raw) == 2) & F.get(raw, F.lit(0)).isNotNull() & (F.get(raw, F.lit(1))[_END] == 1), F.lit(False))
 
 
 def _variant_type(v: Column) -> Column:
@@ -108,8 +102,8 @@ def with_parsed_events(df, text_col: str = "value_text", keep_object_flag: bool
     """
     raw_col = "_sale_raw"
     df = df.withColumn(raw_col, parse_raw(F.col(text_col)))
-    raw = F.col(raw_col)
-    df = df.withColumn("is_object", is_json_object(F.col(text_col), raw))
+    df = df.withColumn("is_object", is_json_object(F.col(raw_col)))
+    raw = F.get(F.col(raw_col), F.lit(0))
     ok = F.col("is_object")
     cols = {name: _text_field(raw, name, ok) for name in TEXT_FIELDS}
     cols["_price_raw"] = _price_field(raw, ok)

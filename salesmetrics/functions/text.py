@@ -35,4 +35,5 @@ def utc_seconds_text(ts: Column) -> Column:
 
     Fractions of a second are truncated, not rounded.
     """
-    return F.date_format(F.to_utc_timestamp(ts, F.current_timezone()), "yyyy-MM-dd HH:mm:ss")
+    since_1970 = F.make_dt_interval(secs=F.unix_seconds(ts).cast("decimal(18,6)"))
+    return (F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + since_1970).cast("string")

@@ -27,8 +27,10 @@ SUCCESS_MARKER = "_SUCCESS"
 
 # One CSV field after its leading comma: a quoted field (doubled quotes inside) or a run
 # without commas. Lines get a leading comma so that every field, even an empty first
-# one, is a non-empty match.
-_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
+# one, is a non-empty match. Possessive loops keep the matcher's stack flat however long
+# a field is.
+_FIELD = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*)'
+_NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 _BLANK = r"^\s*$"
 
 
@@ -82,8 +84,7 @@ def _field(fields: Column, header: Column, name: str) -> Column:
 
 
 def _number(text: Column) -> Column:
-    v = text.try_cast("double")
-    return F.when(~F.isnan(v), v)
+    return F.when(text.rlike(_NUMBER), text.try_cast("double"))
 
 
 def parse_snapshot_rows(files: DataFrame, keep: list[str]) -> DataFrame:
@@ -184,9 +185,9 @@ def read_snapshot_version(spark: SparkSession, root: str, batch_id: int, key: st
     value = F.col(key).cast("string")
     return df.select(
         F.when(value == F.lit(_EMPTY_MARK), F.lit("")).otherwise(value).alias(key),
-        F.col("total_revenue").try_cast("double").alias("total_revenue"),
+        _number(F.col("total_revenue")).alias("total_revenue"),
         F.col("total_orders").try_cast("bigint").alias("total_orders"),
-        F.col("avg_order_value").try_cast("double").alias("avg_order_value"),
+        _number(F.col("avg_order_value")).alias("avg_order_value"),
     )
 
 
@@ -204,11 +205,12 @@ CATALOGUE_SCHEMA = (
 
 def snapshot_catalogue(spark: SparkSession, roots: dict[str, str],
                        demo_files: dict[str, str] | None = None) -> DataFrame:
-    """A catalogue of snapshot files, one row per CSV file, from snapshot roots on disk.
+    """A catalogue of snapshots, one row per version or demo file, from snapshot roots on disk.
 
     ``roots`` maps a deployment to the snapshot root its stream writes; ``demo_files``
     maps a deployment to a shipped demo CSV. Files are read with Spark's ``binaryFile``
-    source; a version is committed when its directory holds the success marker. File
+    source; a version is committed when its directory holds the success marker. The part
+    files of one version are one snapshot: their rows follow each other under one header. File
     ids hash the deployment and path, so a demo file shared by deployments gets one id
     per deployment. The result feeds the catalogue operators (source selection,
     freshness, reports).
@@ -220,17 +222,22 @@ def snapshot_catalogue(spark: SparkSession, roots: dict[str, str],
             continue
         raw = (spark.read.format("binaryFile").option("pathGlobFilter", "*.csv")
                .option("recursiveFileLookup", "true").load(root))
-        batch = F.regexp_extract(F.col("path"), r"/v=(\d+)/[^/]*$", 1)
-        frames.append(raw.select(
-            F.xxhash64(F.lit(deployment), "path").alias("file_id"),
+        version = F.regexp_extract(F.col("path"), r"/v=(\d+)/[^/]*$", 1)
+        parts = raw.groupBy(version.alias("version")).agg(F.sort_array(F.collect_list(
+            F.struct("path", "modificationTime", "length", F.decode("content", "UTF-8").alias("text")))).alias("parts"))
+        path = F.col("parts")[0]["path"]
+        batch = F.when(F.col("version") != "", F.col("version").cast("bigint"))
+        later = F.transform(F.expr("slice(parts, 2, size(parts))"), lambda x: F.regexp_replace(x["text"], r"^[^\n]*\n?", ""))
+        frames.append(parts.select(
+            F.xxhash64(F.lit(deployment), path).alias("file_id"),
             F.lit(deployment).alias("deployment"),
             F.lit("live").alias("source"),
-            F.when(batch != "", batch.cast("bigint")).alias("batch_id"),
-            F.regexp_extract(F.col("path"), r"(v=\d+/[^/]*)$", 1).alias("file_name"),
-            F.when(batch != "", batch.cast("bigint")).isin(committed).alias("committed"),
-            F.col("modificationTime").alias("modified_at"),
-            F.col("length").alias("size_bytes"),
-            F.decode(F.col("content"), "UTF-8").alias("content"),
+            batch.alias("batch_id"),
+            F.regexp_extract(path, r"(v=\d+/[^/]*)$", 1).alias("file_name"),
+            batch.isin(committed).alias("committed"),
+            F.array_max("parts.modificationTime").alias("modified_at"),
+            F.aggregate("parts.length", F.lit(0).cast("bigint"), lambda total, x: total + x).alias("size_bytes"),
+            F.concat(F.col("parts")[0]["text"], F.array_join(later, "")).alias("content"),
         ))
     for deployment, path in (demo_files or {}).items():
         raw = spark.read.format("binaryFile").load(path)

@@ -30,3 +30,10 @@ def test_cents_match_decimal_arithmetic(spark, pairs):
     got = df.select(round_cents(r).alias("rev"), ratio_cents(r, F.col("n")).alias("aov")).collect()
     for (rv, n), g in zip(pairs, got):
         assert (g.rev, g.aov) == expected(rv, n), (rv, n, g)
+
+
+def test_average_of_very_large_revenue(spark):
+    from pyspark.sql import functions as F
+    from salesmetrics.functions.money import ratio_cents
+    rows = spark.sql("select 180000000000000000.0 as r, 1L as n union all select 1800000000000000000000.0, 1L union all select 20101.00, 20001L union all select -0.015, 1L")
+    assert sorted(x[0] for x in rows.select(ratio_cents(F.col("r"), F.col("n"))).collect()) == [-0.02, 1.0, 1.8e17, 1.8e21]

@@ -58,3 +58,18 @@ def test_parser_matches_model(spark, texts):
         assert g.price == e["price"], (t, g.price, e["price"])
         rev = None if e["revenue"] is None else float(e["revenue"])
         assert g.revenue == rev, (t, g.revenue, rev)
+
+
+def test_text_after_the_object_is_not_an_event(spark):
+    from salesmetrics.functions.parsing import with_parsed_events
+    sale = '{"order_id":"a","price":1.5,"quantity":2}'
+    texts = [sale, f" {sale}\n", f"{sale} {sale}", f"{sale}}}", f"{sale} junk }}", f"{sale},{sale}", f"[{sale}]", f"{sale}]", f"{sale}],[{sale}", "null", ""]
+    rows = with_parsed_events(spark.createDataFrame(list(enumerate(texts)), "i int, value_text string")).orderBy("i").collect()
+    assert [r.order_id for r in rows] == ["a", "a"] + [None] * 9
+
+
+def test_repeated_key_in_a_field_nulls_that_field_alone(spark):
+    from salesmetrics.functions.parsing import with_parsed_events
+    text = '{"order_id":"a","product_id":{"k":1,"k":2},"price":1.5}'
+    row = with_parsed_events(spark.createDataFrame([(text,)], "value_text string")).first()
+    assert (row.order_id, row.product_id, row.price) == ("a", None, 1.5)
