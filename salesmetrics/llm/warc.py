@@ -89,20 +89,33 @@ def normalise(spark: SparkSession, source: str, target: str) -> None:
 
 
 def read_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Every record of normalised archives, found through their index.
+    """Every record of normalised archives, each read from front to back in one task.
 
     Returns ``archive``, ``offset``, ``fields`` (a map with the header's fields, named in lower
     case) and ``block`` (binary).
     """
-    index = spark.read.parquet(f"{folder}/index").groupBy("archive").agg(F.sort_array(F.collect_list(F.struct("offset", "length"))).alias("places"))
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for archive, content in _archives(batches):
+            yield from _batches((_record(archive, content, start, length) for _, _, start, length in member_places(archive, content)), RECORD)
+
+    return _files(spark, f"{folder}/archives").mapInArrow(read, from_arrow_schema(RECORD))
+
+
+def find_records(spark: SparkSession, folder: str, record_ids: DataFrame) -> DataFrame:
+    """The records of normalised archives whose ``record_id`` is in ``record_ids``, as ``read_records`` gives them.
+
+    The index leads to each, so nothing else in the archives is inflated.
+    """
+    index = spark.read.parquet(f"{folder}/index").join(record_ids.select("record_id"), "record_id", "left_semi")
+    places = index.groupBy("archive").agg(F.collect_list(F.struct("offset", "length")).alias("places"))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for (archive, content), places in zip(_archives([batch]), batch["places"].to_pylist()):
-                member = lambda place: content[place["offset"] : place["offset"] + place["length"]]
-                yield from _batches(((archive, x["offset"], *parsed(zlib.decompress(member(x), GZIP))) for x in places), RECORD)
+                yield from _batches((_record(archive, content, x["offset"], x["length"]) for x in places), RECORD)
 
-    return _files(spark, f"{folder}/archives").join(index, "archive").mapInArrow(read, from_arrow_schema(RECORD))
+    return _files(spark, f"{folder}/archives").join(places, "archive").mapInArrow(read, from_arrow_schema(RECORD))
 
 
 def pages_of(records: DataFrame) -> DataFrame:
@@ -165,6 +178,10 @@ def _without_last_zero(member: bytes) -> bytes:
     return member[:-1] if member[-1] == 0 else member
 
 
+def _record(archive: str, content: memoryview, start: int, length: int) -> tuple:
+    return archive, start, *parsed(zlib.decompress(content[start : start + length], GZIP))
+
+
 def member_places(archive: str, content: memoryview) -> Iterator[tuple]:
     """Archive, record id, offset and length of every gzip member; each holds one record."""
     start = 0
