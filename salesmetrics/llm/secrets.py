@@ -19,6 +19,8 @@ FORMATS = (
 )
 ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_=-"
 STATES = len(ALPHABET) + 1
+# How many transitions the plain frequencies of the characters count for.
+PRIOR = 10
 # A whole run of the alphabet's characters, not a part of a word with other letters.
 CANDIDATE = r"(?<![\p{L}\p{N}+/_=-])[A-Za-z0-9+/_=-]{16,}+(?!\p{L})"
 SPAN = "array<struct<start: int, order: int, end: int, kind: string>>"
@@ -60,8 +62,11 @@ def train(documents: DataFrame, training_documents: int = 2_000, training_words:
     steps = codes.select("random", F.explode(F.arrays_zip(F.concat(F.array(F.lit(0)), "codes").alias("a"), F.col("codes").alias("b"))).alias("step"))
     counted = steps.where("step.b is not null").groupBy("random", "step.a", "step.b").count().collect()
     counts = {(r["random"], r["a"], r["b"]): r["count"] for r in counted}
-    totals = {(k, a): sum(counts.get((k, a, b), 0) for b in range(STATES)) for k in (False, True) for a in range(STATES)}
-    chance = lambda k, a, b: (counts.get((k, a, b), 0) + 0.5) / (totals[k, a] + 0.5 * STATES)
+    # Rare transitions follow how often the character occurs at all.
+    after = {(k, a): sum(counts.get((k, a, b), 0) for b in range(STATES)) for k in (False, True) for a in range(STATES)}
+    often = {(k, b): sum(counts.get((k, a, b), 0) for a in range(STATES)) for k in (False, True) for b in range(STATES)}
+    share = {(k, b): (n + 0.5) / (sum(often[k, x] for x in range(STATES)) + 0.5 * STATES) for (k, b), n in often.items()}
+    chance = lambda k, a, b: (counts.get((k, a, b), 0) + PRIOR * share[k, b]) / (after[k, a] + PRIOR)
     return [math.log(chance(True, a, b) / chance(False, a, b)) for a in range(STATES) for b in range(STATES)]
 
 
