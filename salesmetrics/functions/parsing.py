@@ -66,7 +66,9 @@ def parse_raw(text: Column, fields: tuple[str, ...] = EVENT_FIELDS) -> Column:
 
 def is_json_object(raw: Column) -> Column:
     """True when the parsed text is one JSON object; false for null, broken or other text."""
-    return F.coalesce((F.size(raw) == 2) & F.get(raw, F.lit(0)).isNotNull() & (F.get(raw, F.lit(1))[_END] == 1), F.lit(False))
+    whole = lambda x: (F.size(x) == 2) & F.get(x, F.lit(0)).isNotNull() & (F.get(x, F.lit(1))[_END] == 1)
+    # Names ``raw`` once, so that a filter on the result parses the text once.
+    return F.coalesce(F.exists(F.array(raw), whole), F.lit(False))
 
 
 def _variant_type(v: Column) -> Column:

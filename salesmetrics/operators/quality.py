@@ -84,8 +84,8 @@ def duplicate_order_ids(events: DataFrame) -> DataFrame:
     collision between different payloads is not a practical possibility).
     """
     digest = F.unhex(F.sha2(F.col("value"), 256))
-    by_payload = (events.filter(F.col("order_id").isNotNull())
-                  .groupBy("order_id", digest.alias("_payload")).agg(F.count(F.lit(1)).alias("_n")))
+    # Messages without an id count as none; filtering them out would parse every message twice.
+    by_payload = events.groupBy("order_id", digest.alias("_payload")).agg(F.count("order_id").alias("_n"))
     per_id = by_payload.groupBy("order_id").agg(
         F.sum("_n").cast("bigint").alias("messages"),
         F.count(F.lit(1)).cast("bigint").alias("distinct_payloads"),
@@ -119,9 +119,9 @@ def country_name_variants(events: DataFrame) -> DataFrame:
     Messages are first counted per exact spelling (partial aggregation), so the
     Python normalisation runs once per distinct spelling, not once per message.
     """
-    spellings = (events.filter(F.col("country").isNotNull())
-                 .groupBy(F.col("country").alias("spelling"))
-                 .agg(F.count(F.lit(1)).cast("bigint").alias("messages")))
+    spellings = (events.groupBy(F.col("country").alias("spelling"))
+                 .agg(F.count("country").cast("bigint").alias("messages"))
+                 .filter(F.col("messages") > 0))
     # One row per distinct spelling; written once so the Python step runs once although
     # two branches (group counts and rows) read it.
     normed = materialize(spellings.withColumn("normal_form", normal_form_udf()(F.col("spelling"))))

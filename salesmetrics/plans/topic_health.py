@@ -71,6 +71,9 @@ def kpis_since_checkpoint(spark: SparkSession, tables_dir: str, query_name: str
     offs = offsets.committed_offsets(cps)
     msgs = read_messages(spark, tables_dir, topic=None,
                          columns=["topic", "kafka_partition", "kafka_offset", "value"])
+    # Literal bounds reach the scan, which then skips the history that is committed everywhere.
+    low, topics = offs.agg(F.min(F.coalesce("committed_offset", F.lit(0))), F.collect_set("topic")).first()
+    msgs = msgs.filter(F.col("topic").isin(topics) & (F.col("kafka_offset") >= F.lit(low or 0)))
     pending = offsets.pending_messages(msgs, offs)
     return kpis_by(parse_messages(pending), "country")
 

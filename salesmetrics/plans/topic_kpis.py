@@ -87,16 +87,17 @@ def returns_by_country(spark: SparkSession, tables_dir: str, topic: str = DEFAUL
 
     Only lines with a revenue count; revenue sums are exact and rounded once to cents.
     """
-    events = parsed_topic(spark, tables_dir, topic).filter(F.col("revenue").isNotNull())
+    events = parsed_topic(spark, tables_dir, topic)
     rev = exact_line_revenue(F.col("price_exact"), F.col("quantity"))
-    is_return = F.col("quantity") < 0
+    priced = F.col("revenue").isNotNull()
+    is_return = priced & (F.col("quantity") < 0)
     agg = events.groupBy("country").agg(
-        F.sum(F.when(~is_return & (F.col("quantity") > 0), 1).otherwise(0)).cast("bigint").alias("sale_lines"),
+        F.sum(F.when(priced & (F.col("quantity") > 0), 1).otherwise(0)).cast("bigint").alias("sale_lines"),
         F.sum(F.when(is_return, 1).otherwise(0)).cast("bigint").alias("return_lines"),
-        F.count(F.lit(1)).alias("_lines"),
+        F.count("revenue").alias("_lines"),
         F.sum(F.when(F.col("quantity") > 0, rev)).alias("_gross"),
         F.sum(F.when(is_return, -rev)).alias("_returned"),
-    )
+    ).filter(F.col("_lines") > 0)  # a filter on parsed fields would parse every message again
     rate = F.try_divide(F.col("return_lines") * F.lit(100.0), F.col("_lines"))
     return agg.select("country", "sale_lines", "return_lines",
                       round_cents(F.col("_gross")).alias("gross_revenue"),
@@ -121,12 +122,12 @@ def approx_line_revenue_quantiles(spark: SparkSession, tables_dir: str, topic: s
     ``percentile_approx`` keeps a mergeable quantile summary per group (partial
     aggregation), returning actual values within a rank error of about 1/accuracy.
     """
-    events = parsed_topic(spark, tables_dir, topic).filter(F.col("revenue").isNotNull())
+    events = parsed_topic(spark, tables_dir, topic)
     return events.groupBy("country").agg(
-        F.count(F.lit(1)).alias("lines"),
+        F.count("revenue").alias("lines"),
         F.percentile_approx("revenue", 0.5, accuracy).alias("revenue_p50"),
         F.percentile_approx("revenue", 0.9, accuracy).alias("revenue_p90"),
-    )
+    ).filter(F.col("lines") > 0)
 
 
 def _kpis_in_time(spark, tables_dir, topic, condition) -> DataFrame:

@@ -32,3 +32,18 @@ def test_as_of_time_filter_reaches_scan(spark):
 def test_headline_single_pass_over_kpis(spark):
     text = formatted_plan(topic_kpis.headline_kpis(spark, data_dir("sf0.01")))
     assert "Window" not in text and "Sort " not in text
+
+
+def test_messages_are_parsed_once_below_aggregates(spark, sf0001):
+    from salesmetrics.plans import topic_health, topic_kpis
+    for job in (topic_kpis.returns_by_country, topic_kpis.approx_line_revenue_quantiles, topic_health.duplicate_order_ids):
+        plan = job(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("from_json") == 1, job.__name__
+
+
+def test_pending_messages_bound_the_scan(spark, sf0001):
+    from salesmetrics.plans import topic_health
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    plan = topic_health.kpis_since_checkpoint(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+    assert "GreaterThanOrEqual(kafka_offset" in plan

@@ -13,6 +13,8 @@ class _Conf:
 
 
 class _Context:
+    master = "local[2]"
+
     def __init__(self, folder=None):
         self.folder = folder
 
@@ -50,3 +52,12 @@ def test_work_dirs_are_unique():
     s = _Session({"spark.checkpoint.dir": "/shared"})
     a, b = session.new_work_dir(s, "job"), session.new_work_dir(s, "job")
     assert a != b and a.startswith("/shared/job-")
+
+
+def test_no_machine_local_folder_on_a_cluster():
+    import pytest
+
+    s = _Session({})
+    s.sparkContext.master = "yarn"
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        session.checkpoint_root(s)
