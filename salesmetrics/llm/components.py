@@ -23,7 +23,8 @@ def components(links: DataFrame) -> DataFrame:
     don't matter. Returns ``node`` and ``component``, the smallest node reachable. Nodes
     without a link to another node are not listed. No links give no rows.
     """
-    edges = stored(links.select("a", "b").where("a != b").mapInArrow(_forests, "node long, parent long").distinct())
+    # Sorted, so that chains of nearby nodes, as in conversations, shrink before the first round.
+    edges = stored(links.select("a", "b").where("a != b").sort("a", "b").mapInArrow(_forests, "node long, parent long").distinct())
     before = None
     while (now := _state(edges)) != before:
         before = now
