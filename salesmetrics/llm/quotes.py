@@ -10,7 +10,6 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmetrics.llm.components import components
 from salesmetrics.llm.tables import stored
 
 QUOTE = re.compile(r"\s*((?:>\s?)+)")
@@ -37,12 +36,26 @@ def conversations(messages: DataFrame) -> DataFrame:
     origins = stored(passages.where("level = 0").groupBy("hash").agg(F.min("message_id").alias("origin")))
     quoted = passages.where("level > 0").join(origins, "hash").where("origin < message_id")
     parents = stored(quoted.groupBy("message_id").agg(F.min(F.struct("level", -F.col("chars"), "origin")).alias("best")).select("message_id", F.col("best.origin").alias("parent_id")))
-    groups = components(parents.select(F.col("message_id").alias("a"), F.col("parent_id").alias("b"))).withColumnRenamed("node", "message_id")
-    linked = parsed.drop("passages").join(groups.join(parents, "message_id", "left"), "message_id", "left")
-    threads = linked.select(F.coalesce("component", "message_id").alias("conversation_id"), "message_id", "parent_id", "text")
+    linked = parsed.drop("passages").join(with_first_message(parents), "message_id", "left")
+    threads = linked.select(F.coalesce("first_id", "message_id").alias("conversation_id"), "message_id", "parent_id", "text")
     return threads.orderBy("conversation_id", "message_id")
 
 
+def with_first_message(parents: DataFrame) -> DataFrame:
+    """Adds ``first_id``, where the chain of parents of each ``message_id`` begins.
+
+    Every round doubles the distance that a message sees, so a chain of a thousand replies
+    takes ten rounds. Parents have smaller ids than their replies, so chains end.
+    """
+    seen, moving = parents.withColumn("first_id", F.col("parent_id")), True
+    while moving:
+        earlier = seen.select(F.col("message_id").alias("first_id"), F.col("first_id").alias("earlier_id"))
+        joined = stored(seen.join(earlier, "first_id", "left"))
+        moving = not joined.where("earlier_id is not null").isEmpty()
+        seen = joined.select("message_id", "parent_id", F.coalesce("earlier_id", "first_id").alias("first_id"))
+    return seen
+
+
 def parse(text: str) -> tuple[str, list[tuple[int, str]]]:
     """The text without quotes, and all passages with their quote level, 0 for the writer's own.
 
