@@ -44,10 +44,12 @@ def conversations(messages: DataFrame) -> DataFrame:
 def with_first_message(parents: DataFrame) -> DataFrame:
     """Adds ``first_id``, where the chain of parents of each ``message_id`` begins.
 
-    Every round doubles the distance that a message sees, so a chain of a thousand replies
-    takes ten rounds. Parents have smaller ids than their replies, so chains end.
+    Chains of nearby messages shrink in one pass in order of their ids. Then every round
+    doubles the distance that a message sees, so a thousand links left take ten rounds.
+    Parents have smaller ids than their replies, so chains end.
     """
-    seen, moving = parents.withColumn("first_id", F.col("parent_id")), True
+    ordered = parents.select(F.col("message_id").cast("long"), F.col("parent_id").cast("long")).sort("message_id")
+    seen, moving = stored(ordered.mapInArrow(_shortened, "message_id long, parent_id long, first_id long")), True
     while moving:
         earlier = seen.select(F.col("message_id").alias("first_id"), F.col("first_id").alias("earlier_id"))
         joined = stored(seen.join(earlier, "first_id", "left"))
@@ -56,6 +58,15 @@ def with_first_message(parents: DataFrame) -> DataFrame:
     return seen
 
 
+def _shortened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Adds the earliest message that each one's parents lead to within the batch."""
+    for batch in batches:
+        first: dict[int, int] = {}
+        for message, parent in zip(batch["message_id"].to_pylist(), batch["parent_id"].to_pylist()):
+            first[message] = first.get(parent, parent)
+        yield batch.append_column("first_id", pa.array(first.values(), pa.int64()))
+
+
 def parse(text: str) -> tuple[str, list[tuple[int, str]]]:
     """The text without quotes, and all passages with their quote level, 0 for the writer's own.
 
