@@ -16,9 +16,9 @@ from __future__ import annotations
 import argparse
 import sys
 
-from salesmetrics.plans import publishing, snapshot_reports, topic_health, topic_kpis
+from salesmetrics.plans import analysis, history, publishing, snapshot_reports, topic_health, topic_kpis
 
-_MODULES = (topic_kpis, topic_health, snapshot_reports, publishing)
+_MODULES = (topic_kpis, topic_health, snapshot_reports, publishing, analysis, history)
 # Building blocks with the job signature that are not jobs themselves.
 _NOT_JOBS = {"parsed_topic"}
 

@@ -170,6 +170,12 @@ def headline_kpis(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOP
     return reports.headline(country_kpis(spark, tables_dir, topic))
 
 
+def product_headline_kpis(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
+    """Total revenue, total orders, overall AOV and top product from the product KPIs."""
+    head = reports.headline(product_kpis(spark, tables_dir, topic), key="product_id")
+    return head.withColumnRenamed("top_market", "top_product")
+
+
 def top_market(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """The country with the highest total revenue, and that revenue."""
     return reports.top_market(country_kpis(spark, tables_dir, topic))
@@ -271,11 +277,12 @@ PRODUCT_KPIS_SQL = ("WITH " + PARSED_MESSAGES_SQL + ", topic_sales AS (SELECT *
 COUNTRY_PRODUCT_KPIS_SQL = ("WITH " + PARSED_MESSAGES_SQL
                             + ", topic_sales AS (SELECT * FROM sales WHERE topic = 'storefront.sales')"
                             + _kpi_select("country, product_id", "topic_sales"))
-DAILY_REVENUE_TREND_SQL = ("WITH " + PARSED_MESSAGES_SQL + r""", topic_sales AS (
+DAILY_SALES_SQL = "WITH " + PARSED_MESSAGES_SQL + r""", topic_sales AS (
   SELECT *, CASE WHEN regexp_full_match(event_time, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}')
                   AND try_strptime(event_time, '%Y-%m-%dT%H:%M:%S') IS NOT NULL
                  THEN CAST(substr(event_time, 1, 10) AS DATE) END AS day
-  FROM sales WHERE topic = 'storefront.sales')""" + _kpi_select("day", "topic_sales"))
+  FROM sales WHERE topic = 'storefront.sales')"""
+DAILY_REVENUE_TREND_SQL = DAILY_SALES_SQL + _kpi_select("day", "topic_sales")
 KPIS_AS_OF_TIME_SQL = ("WITH " + PARSED_MESSAGES_SQL + """, topic_sales AS (
   SELECT * FROM sales WHERE topic = 'storefront.sales'
     AND kafka_timestamp <= TIMESTAMPTZ '2026-04-15 00:00:00+00')""" + _kpi_select("country", "topic_sales"))
@@ -313,6 +320,10 @@ FROM country_kpis
 HAVING count(*) > 0
 """
 
+PRODUCT_HEADLINE_KPIS_SQL = (HEADLINE_KPIS_SQL.replace("country_kpis", "product_kpis").replace("top_market", "top_product")
+                             .replace("SELECT country,", "SELECT product_id,").replace("SELECT country FROM", "SELECT product_id FROM")
+                             .replace("country ASC", "product_id ASC"))
+
 TOP_MARKET_SQL = _COUNTRY_KPIS_CTE + f"""
 SELECT country, total_revenue FROM country_kpis ORDER BY {_REVENUE_ORDER} LIMIT 1
 """
