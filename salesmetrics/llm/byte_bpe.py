@@ -20,6 +20,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # No match of the pattern reaches from a word character over a space, so texts may be cut there.
 SAFE_CUT = re.compile(r"(?<=\w)(?= )")
 BLOCK_CHARS = 100_000
+ROWS_AT_ONCE = 128
 
 
 def rank_file(name: str = "byte_bpe_50k.tiktoken", folder: str | None = None) -> bytes:
@@ -37,9 +38,9 @@ def encode(documents: DataFrame, ranks: bytes) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = encoding_of(ranks)
-        for batch in batches:
-            ids = [token_ids(encoding, text) for text in batch["text"].to_pylist()]
-            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": _lists(ids, pa.int32())})
+        for part in slices(batches):
+            ids = [token_ids(encoding, text.as_py()) for text in part["text"]]
+            yield pa.record_batch({"doc_id": part["doc_id"], "ids": _lists(ids, pa.int32())})
 
     return documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInArrow(run, "doc_id long, ids array<int>")
 
@@ -49,13 +50,20 @@ def decode(tokens: DataFrame, ranks: bytes) -> DataFrame:
 
     def decoded(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoding = encoding_of(ranks)
-        for ids in columns:
+        for ids in slices(columns):
             yield pa.array([encoding.decode_bytes(x.values.to_numpy().tolist()) if x.is_valid else None for x in ids], pa.binary())
 
     decoded.__annotations__ = {"columns": Iterator[pa.Array], "return": Iterator[pa.Array]}
     return tokens.withColumn("decoded", F.arrow_udf(decoded, "binary")("ids"))
 
 
+def slices(batches: Iterable, rows: int = ROWS_AT_ONCE) -> Iterator:
+    """The batches in pieces of a few rows, so that little is held in memory beside them."""
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch.slice(start, rows)
+
+
 def encoding_of(ranks: bytes, special_tokens: Mapping[str, int] | None = None) -> tiktoken.Encoding:
     """The encoding of a rank file's content, made once per process."""
     return _encoding(ranks, tuple((special_tokens or {}).items()))
