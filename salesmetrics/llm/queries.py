@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmetrics.llm import byte_bpe, packing, paragraphs, quality_classifier, quality_rules, secrets, simhash, vector_search, warc
+from salesmetrics.llm import byte_bpe, filter_audit, packing, paragraphs, quality_classifier, quality_rules, secrets, simhash, vector_search, warc, word_bpe
 from salesmetrics.llm.tables import read_table
 from salesmetrics.session import new_work_dir
 
@@ -75,3 +75,15 @@ def secrets_in_documents(spark: SparkSession, folder: str) -> DataFrame:
     listed = lambda spans: F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"].cast("string"), x["end"].cast("string"))), ",")
     base = listed(F.filter("secrets", lambda x: x["kind"] != "random"))
     return found.select("doc_id", known("assign"), known("access"), known("hex"), F.sha2(base.cast("binary"), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five filters removes from the documents, per language, in every order of the filters."""
+    return filter_audit.audit(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def word_token_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's word-level token ids and of the text that they decode to."""
+    vocabulary = word_bpe.vocabulary_file()
+    tokens = word_bpe.decode(word_bpe.encode(read_table(spark, folder, "documents"), vocabulary), vocabulary)
+    return tokens.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
