@@ -20,6 +20,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # No match of the pattern reaches from a word character over a space, so texts may be cut there.
 SAFE_CUT = re.compile(r"(?<=\w)(?= )")
 BLOCK_CHARS = 100_000
+# The library's pattern fails on about a million white-space characters in a row.
+WHITE = "\\t-\\r \\x85\\xA0\\u1680\\u2000-\\u200A\\u2028\\u2029\\u202F\\u205F\\u3000"
+LONG_SPACE = re.compile(f"(?<![{WHITE}])[{WHITE}]{{{BLOCK_CHARS},}}+")
 ROWS_AT_ONCE = 128
 
 
@@ -77,8 +80,14 @@ def _encoding(ranks: bytes, special_tokens: tuple) -> tiktoken.Encoding:
 
 def token_ids(encoding: tiktoken.Encoding, text: str) -> np.ndarray:
     """Ids of a text of any length; the encoding's special tokens are recognised in it."""
-    allowed = encoding.special_tokens_set
-    parts = [encoding.encode_to_numpy(x, allowed_special=allowed, disallowed_special=()) for x in blocks(text)]
+    allowed, parts, start = encoding.special_tokens_set, [], 0
+    split = lambda x: [encoding.encode_to_numpy(block, allowed_special=allowed, disallowed_special=()) for block in blocks(x)]
+    for run in LONG_SPACE.finditer(text):
+        # White space is one match of the pattern, but its last character belongs to what follows.
+        end = run.end() - (run.end() < len(text))
+        parts += [*split(text[start : run.start()]), np.array(encoding._encode_single_piece(text[run.start() : end]), np.uint32)]
+        start = end
+    parts += split(text[start:])
     return parts[0] if len(parts) == 1 else np.concatenate(parts)
 
 

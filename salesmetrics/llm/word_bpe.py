@@ -28,7 +28,7 @@ LETTERS, NUMBERS = "a-zªµºß-öø-ſ", "0-9²³¹¼-¾"
 WORD = re.compile(rf"[{LETTERS}]+|'(?:[stmd]|re|ve|ll)|[{NUMBERS}]|[^\s{LETTERS}{NUMBERS}]+")
 SPACE = re.compile(r"\s")
 BLOCK_CHARS = 1 << 20
-WORDS_KEPT = 500_000
+WORDS_KEPT = 200_000
 ENDING = 1 << 16  # added to the character that ends a word
 NEVER = 1 << 62
 
@@ -60,7 +60,7 @@ def decode(tokens: DataFrame, vocabulary: str) -> DataFrame:
     """Adds ``decoded``: the tokens that ``ids`` stand for, separated by spaces, as the vocabulary spells them."""
 
     def decoded(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        spelling = encoder_of(vocabulary).spelling
+        spelling = spelling_of(vocabulary)
         for ids in slices(columns):
             yield pa.array([" ".join(map(spelling.__getitem__, memoryview(x.as_py()).cast("I"))) if x.is_valid else None for x in ids], pa.string())
 
@@ -68,6 +68,13 @@ def decode(tokens: DataFrame, vocabulary: str) -> DataFrame:
     return tokens.withColumn("decoded", F.arrow_udf(decoded, "string")("ids"))
 
 
+@functools.lru_cache(maxsize=2)
+def spelling_of(vocabulary: str) -> dict[int, str]:
+    """The tokens of a tokenizer file's content by id."""
+    model = json.loads(vocabulary)
+    return {i: token for token, i in model["model"]["vocab"].items()} | {x["id"]: x["content"] for x in model["added_tokens"]}
+
+
 @functools.lru_cache(maxsize=2)
 def encoder_of(vocabulary: str) -> Encoder:
     """The encoder of a tokenizer file's content, made once per process."""
@@ -83,7 +90,6 @@ class Encoder:
         self.special = {x["content"]: x["id"].to_bytes(4, "little") for x in model["added_tokens"]}
         self.special_pattern = re.compile("|".join(map(re.escape, self.special)) or r"(?!)")
         ids, self.suffix = model["model"]["vocab"], model["model"]["end_of_word_suffix"]
-        self.spelling = {i: token for token, i in ids.items()} | {x["id"]: x["content"] for x in model["added_tokens"]}
         self.rank, self.parts = {}, {}
         for rank, (left, right) in enumerate(model["model"]["merges"]):
             pair = ids[left], ids[right]
