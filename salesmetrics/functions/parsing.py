@@ -64,6 +64,11 @@ def parse_raw(text: Column, fields: tuple[str, ...] = EVENT_FIELDS) -> Column:
     return F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{_END}":1}}]')), f"array<struct<{schema}, {_END}: INT>>", _JSON_OPTIONS)
 
 
+def parse_variant(text: Column) -> Column:
+    """The whole text as one variant, under the same JSON rules."""
+    return F.from_json(text, "variant", _JSON_OPTIONS)
+
+
 def is_json_object(raw: Column) -> Column:
     """True when the parsed text is one JSON object; false for null, broken or other text."""
     whole = lambda x: (F.size(x) == 2) & F.get(x, F.lit(0)).isNotNull() & (F.get(x, F.lit(1))[_END] == 1)

@@ -113,8 +113,8 @@ def normal_form_udf():
     return F.pandas_udf(normalize, T.StringType())
 
 
-def country_name_variants(events: DataFrame) -> DataFrame:
-    """Country spellings whose normal form is shared with another spelling.
+def country_spellings(events: DataFrame) -> DataFrame:
+    """Every country ``spelling`` with its ``messages`` and ``normal_form``.
 
     Messages are first counted per exact spelling (partial aggregation), so the
     Python normalisation runs once per distinct spelling, not once per message.
@@ -124,12 +124,33 @@ def country_name_variants(events: DataFrame) -> DataFrame:
                  .filter(F.col("messages") > 0))
     # One row per distinct spelling; written once so the Python step runs once although
     # two branches (group counts and rows) read it.
-    normed = materialize(spellings.withColumn("normal_form", normal_form_udf()(F.col("spelling"))))
+    return materialize(spellings.withColumn("normal_form", normal_form_udf()(F.col("spelling"))))
+
+
+def country_name_variants(events: DataFrame) -> DataFrame:
+    """Country spellings whose normal form is shared with another spelling."""
+    normed = country_spellings(events)
     shared = (normed.groupBy("normal_form").agg(F.count(F.lit(1)).alias("_spellings"))
               .filter(F.col("_spellings") >= 2))
     return normed.join(shared, "normal_form").select("spelling", "normal_form", "messages")
 
 
+def country_misspellings(events: DataFrame) -> DataFrame:
+    """Pairs of country names that one inserted, left out or replaced character turns into each other.
+
+    Names are normal forms of spellings. Two such names share a string once each has lost at most
+    one character, so an index of these strings proposes the pairs, and the edit distance confirms
+    them. Returns the rarer ``name`` (on a tie, the later in code-point order), the ``likely_name``,
+    and ``messages`` and ``likely_messages``.
+    """
+    names = materialize(country_spellings(events).groupBy("normal_form").agg(F.sum("messages").alias("n")))
+    shorter = "transform(sequence(1, length(normal_form)), i -> concat(left(normal_form, i - 1), substr(normal_form, i + 1)))"
+    index = names.withColumn("key", F.explode(F.expr(f"array_union(array(normal_form), if(normal_form = '', array(), {shorter}))")))
+    other = index.select("key", F.col("normal_form").alias("likely"), F.col("n").alias("likely_n"))
+    pairs = index.join(other, "key").where("(n < likely_n or (n = likely_n and normal_form > likely)) and levenshtein(normal_form, likely) = 1")
+    return pairs.select(F.col("normal_form").alias("name"), F.col("likely").alias("likely_name"), F.col("n").alias("messages"), F.col("likely_n").alias("likely_messages")).distinct()
+
+
 def offset_gaps(messages: DataFrame) -> DataFrame:
     """Per topic partition: message count, offset range, missing offsets and time range."""
     agg = messages.groupBy("topic", "kafka_partition").agg(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmetrics import DEFAULT_TOPIC
+from salesmetrics.operators.fields import field_inventory
 from salesmetrics.operators import landing, offsets, quality
 from salesmetrics.operators.kpis import kpis_by
 from salesmetrics.plans.topic_kpis import PARSED_MESSAGES_SQL
@@ -45,6 +46,16 @@ def country_name_variants(spark: SparkSession, tables_dir: str, topic: str = DEF
     return quality.country_name_variants(events)
 
 
+def country_misspellings(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
+    """Country names one letter apart, such as Germny and Germany, with how often each occurs."""
+    return quality.country_misspellings(parse_messages(read_messages(spark, tables_dir, topic, ["value"])))
+
+
+def message_field_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fields and types that the messages of each topic carry, undeclared and nested ones included."""
+    return field_inventory(read_messages(spark, tables_dir, None, ["topic", "kafka_partition", "kafka_offset", "value"]))
+
+
 def offset_gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per topic partition: count, offset range, missing offsets and broker-time range."""
     cols = ["topic", "kafka_partition", "kafka_offset", "kafka_timestamp"]
