@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salesmetrics.session import checkpoint_root
 from salesmetrics.sources.tables import read_table
 
-__all__ = ["read_table", "stored"]
+__all__ = ["broadcast_if_small", "read_table", "stored"]
+
+BROADCAST_BYTES = 64 << 20
 
 
 def stored(df: DataFrame) -> DataFrame:
@@ -18,3 +21,10 @@ def stored(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """``df``, computed once, and marked for a broadcast if its rows take at most BROADCAST_BYTES."""
+    df = stored(df)
+    size = df.agg(F.sum(F.length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(df) if size <= BROADCAST_BYTES else df
