@@ -11,19 +11,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmetrics.llm.tables import stored
+from salesmetrics.operators.running import with_earlier
 
 QUOTE = re.compile(r"\s*((?:>\s?)+)")
 INTRODUCTION = re.compile(r"wrote:\s*$")
-PARSED = "message_id long, text string, passages array<struct<level: int, hash: long, chars: int>>"
+PARSED = "message_id long, text string, passages array<struct<level: int, hash: long, with_next: long, chars: int>>"
+# Message ids per window in which earlier writers are looked up.
+NEARBY = 1 << 14
 
 
 def conversations(messages: DataFrame) -> DataFrame:
     """Links each reply to the message that it quotes, and drops the quotes.
 
     ``messages`` needs ``message_id`` (long, rising with time) and ``text``; other columns are
-    ignored. Lines that begin with ``>`` are quotes, as deep as they have such marks. A quoted
-    passage belongs to the first message that wrote it, whatever its case and white space. A
-    reply's parent wrote its least deeply quoted, then longest, known passage.
+    ignored. Lines that begin with ``>`` are quotes, as deep as they have such marks. Passages are
+    compared without regard to case and white space. A reply's parent wrote its least deeply
+    quoted passage that an earlier message wrote, preferably one that the same passage or deeper
+    quote follows in both, then the longest. Of several such messages it is the latest, so that
+    conversations which open with the same words stay apart.
 
     Returns ``conversation_id`` (its first message), ``message_id``, ``parent_id`` (null if
     none) and ``text`` without quotes and the line that introduces them, ordered by
@@ -32,15 +37,23 @@ def conversations(messages: DataFrame) -> DataFrame:
     message_id are kept each, and an empty table gives no rows.
     """
     parsed = messages.select("message_id", "text").mapInArrow(_parsed, PARSED)
-    passages = stored(parsed.select("message_id", F.explode("passages").alias("x")).select("message_id", "x.*"))
-    origins = stored(passages.where("level = 0").groupBy("hash").agg(F.min("message_id").alias("origin")))
-    quoted = passages.where("level > 0").join(origins, "hash").where("origin < message_id")
-    parents = stored(quoted.groupBy("message_id").agg(F.min(F.struct("level", -F.col("chars"), "origin")).alias("best")).select("message_id", F.col("best.origin").alias("parent_id")))
+    parents = stored(_parents(parsed.where("message_id is not null").select("message_id", F.inline("passages"))))
     linked = parsed.drop("passages").join(with_first_message(parents), "message_id", "left")
     threads = linked.select(F.coalesce("first_id", "message_id").alias("conversation_id"), "message_id", "parent_id", "text")
     return threads.orderBy("conversation_id", "message_id")
 
 
+def _parents(passages: DataFrame) -> DataFrame:
+    """``message_id`` and ``parent_id`` of the messages that quote an earlier one."""
+    keys = F.array(F.struct(F.lit(0).alias("alone"), F.col("with_next").alias("key")), F.struct(F.lit(1).alias("alone"), F.col("hash").alias("key")))
+    rows = stored(passages.select("message_id", "level", "chars", F.inline(keys), F.when(F.col("level") == 0, F.col("message_id")).alias("writer")))
+    # Quotes come before what their own message writes, so no message answers itself.
+    order = [F.col("message_id"), F.desc("level")]
+    found = with_earlier(rows.withColumn("nearby", F.floor(F.col("message_id") / NEARBY)), ["key"], "nearby", order, written=("max", "writer"))
+    best = F.min(F.struct("level", "alone", -F.col("chars"), -F.col("written"), F.col("written").alias("parent_id")))
+    return found.where("level > 0 and written is not null").groupBy("message_id").agg(best.alias("best")).select("message_id", "best.parent_id")
+
+
 def with_first_message(parents: DataFrame) -> DataFrame:
     """Adds ``first_id``, where the chain of parents of each ``message_id`` begins.
 
@@ -92,11 +105,13 @@ def parse(text: str) -> tuple[str, list[tuple[int, str]]]:
 
 
 def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    kind = pa.list_(pa.struct({"level": pa.int32(), "hash": pa.int64(), "chars": pa.int32()}))
+    kind = pa.list_(pa.struct({"level": pa.int32(), "hash": pa.int64(), "with_next": pa.int64(), "chars": pa.int32()}))
     for batch in batches:
         texts, found = [], []
         for text in batch["text"].to_pylist():
             own, passages = parse(text or "")
             texts.append(own)
-            found.append([{"level": n, "hash": xxhash.xxh64_intdigest(x) - (1 << 63), "chars": len(x)} for n, x in passages])
+            after = [f"\n{below - n}\n{y}" for (n, _), (below, y) in zip(passages, passages[1:])] + [""]
+            number = lambda x: xxhash.xxh64_intdigest(x) - (1 << 63)
+            found.append([{"level": n, "hash": number(x), "with_next": number(f"\n{x}{y}"), "chars": len(x)} for (n, x), y in zip(passages, after)])
         yield pa.record_batch({"message_id": batch["message_id"].cast(pa.int64()), "text": pa.array(texts, pa.string()), "passages": pa.array(found, kind)})

@@ -2,6 +2,7 @@ import os
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from salesmetrics.llm import byte_bpe, packing, vector_search
 
@@ -73,3 +74,12 @@ def test_costs_are_balanced_and_little_is_padded():
     np.add.at(cost, rows["sequence_id"], [packing.attention_cost(n, 1024) for n in rows["length"]])
     assert used * 1024 - sum(rows["length"]) < 1024
     assert np.percentile(cost, 95) < 1.5 * np.percentile(cost, 5)
+
+
+@pytest.mark.parametrize("space", [" ", "\n", " \n\t "])
+@pytest.mark.parametrize("after", ["", "word", "!"])
+def test_millions_of_white_space_characters(space, after):
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    text = "begin" + space * (3_000_000 // len(space)) + after
+    found = byte_bpe.token_ids(byte_bpe.encoding_of(byte_bpe.rank_file()), text)
+    assert found.tolist() == library.encode(text, add_special_tokens=False).ids
