@@ -9,6 +9,7 @@ from salesmetrics import DEFAULT_TOPIC
 from salesmetrics.operators.fields import field_inventory
 from salesmetrics.operators import landing, offsets, quality
 from salesmetrics.operators.kpis import kpis_by
+from salesmetrics.operators.producer_runs import producer_runs as runs_of_producers
 from salesmetrics.plans.topic_kpis import PARSED_MESSAGES_SQL
 from salesmetrics.session import new_work_dir
 from salesmetrics.sources.tables import read_table
@@ -56,6 +57,12 @@ def message_field_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     return field_inventory(read_messages(spark, tables_dir, None, ["topic", "kafka_partition", "kafka_offset", "value"]))
 
 
+def producer_runs(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
+    """Where producers restarted and numbered their orders anew, with the orders and revenue of each run."""
+    columns = ["kafka_partition", "kafka_offset", "kafka_timestamp", "value"]
+    return runs_of_producers(parse_messages(read_messages(spark, tables_dir, topic, columns)))
+
+
 def offset_gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per topic partition: count, offset range, missing offsets and broker-time range."""
     cols = ["topic", "kafka_partition", "kafka_offset", "kafka_timestamp"]
@@ -103,6 +110,24 @@ SELECT topic, kafka_partition, count(*) AS messages, min(kafka_offset) AS first_
 FROM sale_messages GROUP BY topic, kafka_partition
 """
 
+PRODUCER_RUNS_SQL = "WITH " + PARSED_MESSAGES_SQL + r"""
+, orders AS (
+  SELECT *, CAST(substr(order_id, 5) AS BIGINT) AS number FROM sales
+  WHERE topic = 'storefront.sales' AND regexp_full_match(order_id, 'ORD-[0-9]{1,18}')
+  QUALIFY row_number() OVER (PARTITION BY kafka_partition, value ORDER BY kafka_offset) = 1),
+neighbours AS (
+  SELECT *, lag(number) OVER place AS previous, lead(number) OVER place AS following
+  FROM orders WINDOW place AS (PARTITION BY kafka_partition ORDER BY kafka_offset)),
+runs AS (
+  SELECT *, 1 + count(*) FILTER (number <= previous AND (following IS NULL OR following <= previous))
+                OVER (PARTITION BY kafka_partition ORDER BY kafka_offset) AS run
+  FROM neighbours)
+SELECT kafka_partition, run, min(kafka_offset) AS first_offset, max(kafka_offset) AS last_offset,
+       arg_min(kafka_timestamp, kafka_offset) AS first_time, count(*) AS orders,
+       CAST(round(sum(revenue_exact), 2) AS DOUBLE) AS total_revenue
+FROM runs GROUP BY kafka_partition, run
+"""
+
 _COMMITTED_OFFSETS_SQL = """
 last_batch AS (
   SELECT query_name, max(batch_id) AS last_committed_batch FROM stream_checkpoints WHERE committed GROUP BY query_name),

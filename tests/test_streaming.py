@@ -88,11 +88,13 @@ def test_long_running_stream_refreshes(spark, tmp_path):
     msgs.repartition(3).write.parquet(archive)
     run = jobs.StreamRun(str(tmp_path / "run"))
     query = jobs.start_topic_kpi_stream(spark, run, archive_path=archive, processing_time="1 second",
-                                        files_per_trigger=1, console=False)
+                                        files_per_trigger=1, keep_outputs=2, console=False)
     try:
         query.processAllAvailable()
     finally:
         query.stop()
+    for outputs in (run.headlines, run.reports, run.history, run.previews):
+        assert sorted(os.listdir(outputs)) == ["batch_id=1", "batch_id=2"]
     latest = committed_versions(spark, run.snapshots)[-1]
     got = {r.country: tuple(r)[1:] for r in read_snapshot_version(spark, run.snapshots, latest).collect()}
     want = {r.country: tuple(r)[1:] for r in kpis_by(parse_messages(msgs)).collect()}
