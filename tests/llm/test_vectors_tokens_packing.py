@@ -7,7 +7,9 @@ from tokenizers import Tokenizer
 from salesmetrics.llm import byte_bpe, packing, vector_search
 
 
-def test_top_k_equals_brute_force_with_ties_and_odd_rows(spark):
+@pytest.mark.parametrize("block", [50, 4096])
+def test_top_k_equals_brute_force_with_ties_and_odd_rows(spark, monkeypatch, block):
+    monkeypatch.setattr(vector_search, "VECTOR_BLOCK", block)
     rng = np.random.default_rng(1)
     vectors = {i * 3: rng.integers(-200, 200, 16).tolist() for i in range(900)}
     vectors |= {5000 + i: vectors[0] for i in range(20)}
@@ -22,6 +24,24 @@ def test_top_k_equals_brute_force_with_ties_and_odd_rows(spark):
     assert vector_search.top_k(table.limit(0), table.limit(0), 5).count() == 0
 
 
+def test_few_exact_vectors_are_read():
+    class Counted:
+        read = 0
+
+        def __getitem__(self, rows):
+            self.read += len(rows)
+            return vectors[rows]
+
+    rng = np.random.default_rng(2)
+    vectors, queries, counted = np.floor(rng.normal(0, 60, (4096, 64))), np.floor(rng.normal(0, 60, (100, 64))), Counted()
+    upper = vector_search.upper_bounds(*vector_search.approximate(vectors), queries)
+    assert (upper >= queries @ vectors.T).all()
+    for query, bounds in zip(queries, upper):
+        best = vector_search.read(bounds, counted, query, np.arange(4096), 5)
+        assert best[:, 1].tolist() == sorted(vectors @ query, reverse=True)[:5]
+    assert counted.read < 100 * 4096 / 50
+
+
 TEXTS = ["", "Hello  world!", "it's é　 日本語 😀 \t\n x", "<|endoftext|> a<|endoftext|>", "a" * 5000, "word " * 30_000 + " \x1c b  c", None, "twice", "twice"]
 
 
