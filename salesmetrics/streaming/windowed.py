@@ -22,14 +22,16 @@ def windowed_revenue(events: DataFrame, window: str = "1 hour", watermark: str =
     than ``max_ahead`` after it is not trusted for windowing: one event from a wrong
     clock far in the future would otherwise move the watermark past every later event.
     """
-    timed = events.withColumn("event_ts", event_timestamp(F.col("event_time"))) \
-                  .filter(F.col("event_ts").isNotNull())
-    if "kafka_timestamp" in events.columns:
+    broker_time = ["kafka_timestamp"] if "kafka_timestamp" in events.columns else []
+    sale = F.struct(key, "order_id", exact_revenue(events).alias("line"), event_timestamp(F.col("event_time")).alias("event_ts"), *broker_time)
+    # Spark would move the filters below the parsing and parse each message once more per use; not past an inline.
+    timed = events.select(F.inline(F.array(sale))).filter(F.col("event_ts").isNotNull())
+    if broker_time:
         limit = F.col("kafka_timestamp") + F.expr(f"INTERVAL {max_ahead}")
         timed = timed.filter(F.col("event_ts") <= limit)
     agg = (timed.withWatermark("event_ts", watermark)
            .groupBy(F.window("event_ts", window).alias("w"), F.col(key))
-           .agg(*kpi_aggregates(exact_revenue(timed), F.col("order_id"))))
+           .agg(*kpi_aggregates(F.col("line"), F.col("order_id"))))
     out = finish_kpis(agg)
     return out.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), key,
                       "total_revenue", "total_orders", "avg_order_value")

@@ -7,6 +7,8 @@ import pytest
 
 from salesmetrics.plans import streaming_jobs as jobs
 from salesmetrics.sources.snapshot_csv import committed_versions, read_snapshot_version
+from salesmetrics.sources.topic import parse_messages
+from salesmetrics.streaming.windowed import windowed_revenue
 from test_topic_kpis import EDGE_EXPECTED, EDGE_LINES
 
 
@@ -201,6 +203,12 @@ def test_future_event_time_does_not_blank_windows(spark, tmp_path):
     assert hours.get("2026-04-02 12") == 60
 
 
+def test_windowed_revenue_parses_each_message_once(spark):
+    messages = spark.range(1).selectExpr("timestamp_seconds(id) kafka_timestamp", "cast(cast(id as string) as binary) value")
+    plan = windowed_revenue(parse_messages(messages))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") == 1
+
+
 def test_publish_stream_restart_is_exactly_once(spark, tmp_path):
     from collections import Counter
 
