@@ -119,27 +119,73 @@ def without_passages(documents: DataFrame, passages: DataFrame) -> DataFrame:
 
 
 def _similar(documents: DataFrame, lines: DataFrame, min_similarity: float) -> DataFrame:
-    """Pairs of different paragraphs that share a band and are similar enough."""
-    pairs = stored(_colliding(lines).select(F.least("piece", "other").alias("a"), F.greatest("piece", "other").alias("b")).distinct())
-    wanted = broadcast_if_small(pairs.select(F.explode(F.array("a", "b")).alias("piece")).distinct())
-    places = lines.join(wanted, "piece").groupBy("piece").agg(F.min(F.struct("doc_id", "start", "end")).alias("at"))
+    """Pairs of different paragraphs that are similar enough and connect all such pairs that share a band."""
+    buckets = _buckets(lines)
+    pairs = stored(_colliding(buckets).select(F.least("piece", "other").alias("a"), F.greatest("piece", "other").alias("b")).distinct())
+    sets = _sets(documents, lines, pairs.select(F.explode(F.array("a", "b")).alias("piece")).distinct())
+    links = stored(_confirmed(pairs, sets, min_similarity))
+    apart = stored(_apart(buckets.where(F.col("size") > PAIRWISE), links))
+    if apart.isEmpty():
+        return links
+    sets = _sets(documents, lines, apart.select("piece"))
+    return links.union(_confirmed(_overlapping(sets.join(apart, "piece"), min_similarity), sets, min_similarity))
+
+
+def _sets(documents: DataFrame, lines: DataFrame, pieces: DataFrame) -> DataFrame:
+    """The shingles of the paragraphs ``pieces``."""
+    places = lines.join(broadcast_if_small(pieces), "piece").groupBy("piece").agg(F.min(F.struct("doc_id", "start", "end")).alias("at"))
     by_document = places.groupBy(F.col("at.doc_id").alias("doc_id")).agg(F.collect_list(F.struct("piece", "at.start", "at.end")).alias("places"))
-    sets = stored(documents.join(broadcast_if_small(by_document), "doc_id").mapInArrow(_shingle_sets, "piece long, shingles array<long>"))
+    return stored(documents.join(broadcast_if_small(by_document), "doc_id").mapInArrow(_shingle_sets, "piece long, shingles array<long>"))
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, min_similarity: float) -> DataFrame:
     named = lambda name: sets.select(F.col("piece").alias(name), F.col("shingles").alias(f"{name}_set"))
     common, total = F.size(F.array_intersect("a_set", "b_set")), F.size("a_set") + F.size("b_set")
     return pairs.join(named("a"), "a").join(named("b"), "b").where(common >= min_similarity * (total - common)).select("a", "b")
 
 
-def _colliding(lines: DataFrame) -> DataFrame:
-    """Pairs ``piece`` and ``other`` of paragraphs that share a bucket, which is a band's value.
+def _apart(buckets: DataFrame, links: DataFrame) -> DataFrame:
+    """The pieces of all ``buckets`` that ``links`` don't connect as a whole, with their components."""
+    groups = components(links).select(F.col("node").alias("piece"), "component")
+    members = stored(buckets.select("key", "piece").join(groups, "piece", "left").withColumn("component", F.coalesce("component", "piece")))
+    split = members.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
+    return members.join(split, "key").select("piece", "component").distinct()
 
-    Buckets of up to PAIRWISE paragraphs give all their pairs. Larger ones are split by the next
-    band's value. What is larger still holds copies of one text, all compared with two of them.
+
+def _overlapping(sets: DataFrame, min_similarity: float) -> DataFrame:
+    """Pairs from different components that may be similar enough; none that is gets lost.
+
+    Similar sets share one of their rarest shingles (Bayardo et al., "Scaling Up All Pairs
+    Similarity Search", 2007). Of those who share one, the largest component isn't paired with itself.
     """
+    shingles = sets.select("piece", "component", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    ranked = shingles.join(shingles.groupBy("shingle").agg(F.count("*").alias("often")).where("often > 1"), "shingle", "left")
+    by_piece = ranked.groupBy("piece", "component", "size").agg(F.sort_array(F.collect_list(F.struct(F.coalesce("often", F.lit(1)).alias("often"), "shingle"))).alias("ranked"))
+    rarest = F.slice("ranked", 1, (F.col("size") - F.ceil(min_similarity * F.col("size") - 1e-9) + 1).cast("int"))
+    rare = stored(by_piece.select("piece", "component", "size", F.explode(F.filter(rarest, lambda x: x["often"] > 1)["shingle"]).alias("shingle")))
+    held = rare.groupBy("shingle", "component").agg(F.count("*").alias("pieces"))
+    mixed = held.groupBy("shingle").agg(F.max_by("component", F.struct("pieces", "component")).alias("main"), F.count("*").alias("components")).where("components > 1")
+    one = rare.join(mixed.select("shingle", "main"), "shingle").where("component != main").select("shingle", *(F.col(x).alias(f"_{x}") for x in ("piece", "component", "size")))
+    near = F.least("size", "_size") >= min_similarity * F.greatest("size", "_size") - 1e-9
+    found = one.join(rare, "shingle").where((F.col("component") != F.col("_component")) & near)
+    return stored(found.select(F.least("piece", "_piece").alias("a"), F.greatest("piece", "_piece").alias("b")).distinct())
+
+
+def _buckets(lines: DataFrame) -> DataFrame:
+    """The paragraphs of every bucket, which is a band's value, and a finer key with the next band's."""
     after = F.concat(F.slice("bands", 2, BANDS - 1), F.slice("bands", 1, 1))
     banded = lines.select("piece", F.posexplode(F.arrays_zip(F.col("bands").alias("one"), after.alias("two"))).alias("band", "values"))
     keyed = lambda *values: banded.select(F.xxhash64("band", *values).alias("key"), "piece", F.xxhash64("band", "values.one", "values.two").alias("finer"))
-    coarse = _members(keyed("values.one"))
+    return _members(keyed("values.one"))
+
+
+def _colliding(coarse: DataFrame) -> DataFrame:
+    """Pairs ``piece`` and ``other`` of paragraphs that share a bucket, to begin with.
+
+    Buckets of up to PAIRWISE paragraphs give all their pairs. Larger ones are split by the next
+    band's value, and what is larger still is compared with two of its members. That connects
+    most copies of one text; ``_apart`` finds what it leaves open.
+    """
     fine = _members(coarse.where(F.col("size") > PAIRWISE).select(F.col("finer").alias("key"), "piece", "finer"))
     few = coarse.where(F.col("size") <= PAIRWISE).select("key", "piece").union(fine.where(F.col("size") <= PAIRWISE).select("key", "piece"))
     pairwise = few.join(few.select("key", F.col("piece").alias("other")), "key").where("piece < other").select("piece", "other")

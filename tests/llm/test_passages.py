@@ -1,6 +1,8 @@
 import random
 
-from salesmetrics.llm.paragraphs import shared_passages, without_passages
+from pyspark.sql import functions as F
+
+from salesmetrics.llm.paragraphs import LINES, _lines, _similar, shared_passages, without_passages
 
 
 def prose(rng, words):
@@ -73,3 +75,16 @@ def test_near_copies_of_paragraphs_are_linked_without_gaps(spark):
     assert len(whole & {b for _, b in similar}) >= 0.9 * len({b for _, b in similar})
     pair = spark.createDataFrame(rows[:2], "doc_id long, text string")
     assert sorted((r.doc_id, r.words, r.removed, r.first_doc_id) for r in shared_passages(pair).collect()) == [(0, 120, False, 0), (1, 120, True, 0)]
+
+
+def test_no_link_is_lost_in_a_crowded_bucket(spark):
+    rng, rows = random.Random(4), []
+    for i in range(60):
+        words = prose(rng, 80).split(" ")
+        rows += [(2 * i, " ".join(words)), (2 * i + 1, " ".join([*words[:-1], "changed"]))]
+    documents = spark.createDataFrame(rows, "doc_id long, text string").select("doc_id", F.col("text").cast("binary").alias("text"))
+    # All paragraphs get the same bands, as very common ones may have.
+    lines = documents.mapInArrow(lambda batches: _lines(batches, 20), LINES).withColumn("bands", F.expr("transform(sequence(1, 7), x -> bigint(x))")).localCheckpoint()
+    holder = {r.piece: r.doc_id for r in lines.collect()}
+    links = {tuple(sorted((holder[r.a], holder[r.b]))) for r in _similar(documents, lines, 0.8).collect()}
+    assert links == {(2 * i, 2 * i + 1) for i in range(60)}
