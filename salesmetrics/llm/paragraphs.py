@@ -19,7 +19,7 @@ import pyarrow as pa
 import pyarrow.compute
 import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmetrics.llm.components import components
@@ -108,12 +108,8 @@ def without_passages(documents: DataFrame, passages: DataFrame) -> DataFrame:
     """
     cuts = passages.where("removed").groupBy(F.col("doc_id").alias("_cut_id")).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("_cuts"))
 
-    @F.pandas_udf("string")
-    def cut(texts, cuts):
-        return texts.combine(cuts, _without)
-
     joined = documents.join(cuts, F.col("doc_id") == F.col("_cut_id"), "left")
-    text = F.when(F.col("_cuts").isNull(), F.col("text")).otherwise(cut(F.col("text").cast("binary"), "_cuts"))
+    text = F.when(F.col("_cuts").isNull(), F.col("text")).otherwise(_without(F.col("text").cast("binary"), F.col("_cuts")))
     kept = joined.withColumn("text", text).where(F.col("_cuts").isNull() | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
     return kept.select(*documents.columns)
 
@@ -327,11 +323,10 @@ def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.record_batch([pa.array(x) for x in columns], ["doc_id", "start", "end", "words", "removed", "first_doc_id"])
 
 
-def _without(text: bytes | None, cuts) -> str | None:
-    if text is None or cuts is None:
-        return None
-    parts, at = [], 0
-    for cut in cuts:
-        parts.append(text[at : cut["start"]])
-        at = cut["end"]
-    return b"".join([*parts, text[at:]]).decode()
+def _without(text: Column, cuts: Column) -> Column:
+    """The bytes ``text`` as a string without the sorted ``cuts``."""
+    start = lambda i: F.coalesce(F.get(cuts, i - 1)["end"], F.lit(0)).cast("int")
+    end = lambda data, i: F.coalesce(F.get(cuts, i)["start"], F.length(data)).cast("int")
+    part = lambda data, i: data.substr(start(i) + 1, end(data, i) - start(i)).cast("string")
+    # As an element of an array, the text is converted once for all its parts.
+    return F.transform(F.array(text), lambda data: F.array_join(F.transform(F.sequence(F.lit(0), F.size(cuts)), lambda i: part(data, i)), ""))[0]

@@ -88,3 +88,13 @@ def test_no_link_is_lost_in_a_crowded_bucket(spark):
     holder = {r.piece: r.doc_id for r in lines.collect()}
     links = {tuple(sorted((holder[r.a], holder[r.b]))) for r in _similar(documents, lines, 0.8).collect()}
     assert links == {(2 * i, 2 * i + 1) for i in range(60)}
+
+
+def test_cutting_keeps_other_characters_and_needs_no_python(spark):
+    text = "é one ü two 漢 three"
+    at = [len(text[: text.index(x)].encode()) for x in ("one", "two")]
+    documents = spark.range(3).select(F.col("id").alias("doc_id"), F.when(F.col("id") < 2, text).alias("text"))
+    passages = spark.range(2).select(F.lit(1).alias("doc_id"), F.when(F.col("id") == 0, at[0]).otherwise(at[1]).cast("long").alias("start"), F.lit(True).alias("removed"))
+    rest = without_passages(documents, passages.withColumn("end", F.col("start") + 3))
+    assert {tuple(r) for r in rest.collect()} == {(0, text), (1, "é  ü  漢 three"), (2, None)}
+    assert "EvalPython" not in rest._jdf.queryExecution().executedPlan().toString()
