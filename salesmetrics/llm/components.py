@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmetrics.llm.tables import stored
+from salesmetrics.llm.tables import rewritten, stored
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -24,7 +24,7 @@ def components(links: DataFrame) -> DataFrame:
     without a link to another node are not listed. No links give no rows.
     """
     # Sorted, so that chains of nearby nodes, as in conversations, shrink before the first round.
-    edges = stored(links.select("a", "b").where("a != b").sort("a", "b").mapInArrow(_forests, "node long, parent long").distinct())
+    edges = rewritten(links.select("a", "b").where("a != b").sort("a", "b").mapInArrow(_forests, "node long, parent long").distinct())
     before = None
     while (now := _state(edges)) != before:
         before = now
@@ -48,7 +48,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     least = stored(edges.groupBy(F.col("node").alias("hub")).agg(F.min("parent").alias("least")))
     joined = edges.join(least, edges["node"] == least["hub"])
     moved = F.when(F.col("parent") == F.col("least"), F.col("node")).otherwise(F.col("parent"))
-    return stored(joined.select(moved.alias("node"), F.col("least").alias("parent")).distinct())
+    return rewritten(joined.select(moved.alias("node"), F.col("least").alias("parent")).distinct())
 
 
 def _forests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,4 +1,5 @@
 import random
+import re
 
 import numpy as np
 import pytest
@@ -65,3 +66,8 @@ def test_components_of_chains_stars_and_odd_links(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(7, 7), (None, 3), (-5, -9), (-9, -5)]
     got = {r.node: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert got == {i: 0 for i in range(1, 41)} | {i: 100 for i in range(101, 160)} | {-5: -9}
+
+
+def test_rounds_of_components_leave_a_small_size_estimate(spark, capsys):
+    components(spark.createDataFrame([(i, i + 1) for i in range(40)], "a long, b long")).explain("cost")
+    assert re.search(r"sizeInBytes=[\d.]+ (B|KiB)", capsys.readouterr().out)
